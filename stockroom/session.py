@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Request bodies may repeat a key; as in the JSON the shop accepts, the last one wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -33,6 +35,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:
