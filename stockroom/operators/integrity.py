@@ -300,3 +300,85 @@ def audit_transitions(shop: Shop) -> DataFrame:
 __all__ = ["check_not_null", "check_rules", "check_unique", "check_foreign_keys", "all_violations",
            "violation_counts", "guarded_customer_load", "audit_order_totals", "audit_reservations",
            "audit_history", "audit_status_consistency", "audit_transitions"]
+
+
+# ---------------------------------------------------------------------------------------
+# The audits in plain SQL (DuckDB dialect), over views named like the tables.
+# ---------------------------------------------------------------------------------------
+
+AUDIT_ORDER_TOTALS_SQL = """
+WITH s AS (SELECT order_id, SUM(quantity * unit_price)::DECIMAL(22,2) AS lines_total
+           FROM (SELECT DISTINCT * FROM order_lines) GROUP BY order_id)
+SELECT o.order_id, o.total_amount, s.lines_total,
+       CASE WHEN s.lines_total IS NULL THEN 'no_lines' ELSE 'total_mismatch' END AS problem
+FROM purchase_orders o LEFT JOIN s USING (order_id)
+WHERE s.lines_total IS NULL OR s.lines_total <> o.total_amount
+"""
+
+AUDIT_RESERVATIONS_SQL = """
+WITH d AS (SELECT l.product_id, o.warehouse_id, SUM(l.quantity) AS open_units
+           FROM (SELECT DISTINCT * FROM order_lines) l JOIN purchase_orders o USING (order_id)
+           WHERE o.status IN ('pending', 'paid') GROUP BY 1, 2)
+SELECT COALESCE(s.product_id, d.product_id) AS product_id, COALESCE(s.warehouse_id, d.warehouse_id) AS warehouse_id,
+       s.quantity_reserved, COALESCE(d.open_units, 0)::BIGINT AS open_units
+FROM stock_levels s FULL OUTER JOIN d ON s.product_id = d.product_id AND s.warehouse_id = d.warehouse_id
+WHERE s.product_id IS NULL OR s.quantity_reserved <> COALESCE(d.open_units, 0)
+"""
+
+AUDIT_HISTORY_SQL = """
+SELECT o.order_id, o.status,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM status_history) h
+        WHERE h.order_id = o.order_id AND h.old_status IS NULL)::BIGINT AS creation_rows
+FROM purchase_orders o
+WHERE NOT EXISTS (SELECT 1 FROM status_history h WHERE h.order_id = o.order_id AND h.old_status IS NULL
+                  AND h.changed_at = o.created_at AND (h.new_status = 'pending' OR h.new_status = o.status))
+"""
+
+AUDIT_STATUS_CONSISTENCY_SQL = """
+WITH l AS (SELECT order_id, new_status AS last_status FROM (
+             SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY changed_at DESC, history_id DESC) AS rn
+             FROM status_history) WHERE rn = 1)
+SELECT o.order_id, o.status, l.last_status FROM purchase_orders o LEFT JOIN l USING (order_id)
+WHERE l.last_status IS NULL OR l.last_status <> o.status
+"""
+
+AUDIT_TRANSITIONS_SQL = """
+SELECT DISTINCT history_id, order_id, old_status, new_status FROM status_history
+WHERE old_status IS NOT NULL AND (old_status, new_status) NOT IN (
+  ('pending', 'paid'), ('pending', 'cancelled'), ('paid', 'cancelled'), ('paid', 'shipped'), ('shipped', 'delivered'))
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'catalog_products' AS table_name, 'products_category_id_fkey' AS constraint_name, '23503' AS sqlstate,
+       CAST(product_id AS VARCHAR) AS row_key, category_id AS missing_id
+FROM (SELECT DISTINCT * FROM catalog_products) t
+WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM product_categories WHERE category_id IS NOT NULL)
+UNION ALL
+SELECT 'stock_levels', 'inventory_product_id_fkey', '23503', CAST(product_id AS VARCHAR) || ',' || CAST(warehouse_id AS VARCHAR),
+       product_id FROM (SELECT DISTINCT * FROM stock_levels) t
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM catalog_products WHERE product_id IS NOT NULL)
+UNION ALL
+SELECT 'stock_levels', 'inventory_warehouse_id_fkey', '23503', CAST(product_id AS VARCHAR) || ',' || CAST(warehouse_id AS VARCHAR),
+       warehouse_id FROM (SELECT DISTINCT * FROM stock_levels) t
+WHERE warehouse_id IS NOT NULL AND warehouse_id NOT IN (SELECT warehouse_id FROM depots WHERE warehouse_id IS NOT NULL)
+UNION ALL
+SELECT 'purchase_orders', 'orders_customer_id_fkey', '23503', CAST(order_id AS VARCHAR), customer_id
+FROM (SELECT DISTINCT * FROM purchase_orders) t
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shoppers WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT 'purchase_orders', 'orders_warehouse_id_fkey', '23503', CAST(order_id AS VARCHAR), warehouse_id
+FROM (SELECT DISTINCT * FROM purchase_orders) t
+WHERE warehouse_id IS NOT NULL AND warehouse_id NOT IN (SELECT warehouse_id FROM depots WHERE warehouse_id IS NOT NULL)
+UNION ALL
+SELECT 'order_lines', 'order_items_order_id_fkey', '23503', CAST(order_item_id AS VARCHAR), order_id
+FROM (SELECT DISTINCT * FROM order_lines) t
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM purchase_orders WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT 'order_lines', 'order_items_product_id_fkey', '23503', CAST(order_item_id AS VARCHAR), product_id
+FROM (SELECT DISTINCT * FROM order_lines) t
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM catalog_products WHERE product_id IS NOT NULL)
+UNION ALL
+SELECT 'status_history', 'order_status_history_order_id_fkey', '23503', CAST(history_id AS VARCHAR), order_id
+FROM (SELECT DISTINCT * FROM status_history) t
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM purchase_orders WHERE order_id IS NOT NULL)
+"""

@@ -77,10 +77,6 @@ def best_selling_products(shop: Shop, start="2025-01-01", end="2025-06-30", limi
             .select("rank", "product_id", "sku", "name", "units_sold", "revenue"))
 
 
-# Dashboard periods ending on a day: (name, days back from the end day, inclusive).
-PERIODS = (("day", 0), ("week", 6), ("month", None), ("quarter", None), ("year", None))
-
-
 def period_bounds(end: dt.date) -> list[tuple[str, dt.date, dt.date]]:
     """Start and end day of the day, week, month, quarter and year periods ending on ``end``."""
     def months_back(d: dt.date, n: int) -> dt.date:
@@ -473,3 +469,215 @@ def heavy_hitter_products(shop: Shop, share: float = 0.01) -> DataFrame:
     # The total is a single row.
     j = per.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k", "inner")
     return j.filter(F.col("units") > F.lit(share) * F.col("_n")).select("product_id", "units")
+
+
+# ---------------------------------------------------------------------------------------
+# The same reports in plain SQL (DuckDB dialect), over views named like the tables. Tests
+# compare the Spark jobs with them.
+# ---------------------------------------------------------------------------------------
+
+SOLD_LINES_SQL = """
+SELECT DISTINCT l.*, o.created_at, o.customer_id, o.warehouse_id, o.status
+FROM order_lines l JOIN purchase_orders o USING (order_id)
+WHERE o.status IN ('paid', 'shipped', 'delivered')
+"""
+
+BEST_SELLING_PRODUCTS_SQL = f"""
+WITH l AS ({SOLD_LINES_SQL}),
+s AS (SELECT product_id, SUM(quantity)::BIGINT AS units_sold, SUM(quantity * unit_price)::DECIMAL(22,2) AS revenue
+      FROM l WHERE created_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'
+      GROUP BY product_id),
+r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY units_sold DESC, revenue DESC, product_id) AS rank FROM s)
+SELECT r.rank::INT AS rank, r.product_id, p.sku, p.name, r.units_sold, r.revenue
+FROM r JOIN catalog_products p USING (product_id) WHERE r.rank <= 10
+"""
+
+BEST_SELLERS_PERIODS_SQL = f"""
+WITH l AS ({SOLD_LINES_SQL}),
+p AS (SELECT * FROM (VALUES ('day', DATE '2026-06-30'), ('week', DATE '2026-06-24'), ('month', DATE '2026-06-01'),
+                            ('quarter', DATE '2026-04-01'), ('year', DATE '2025-07-01')) t(period, start_day)),
+s AS (SELECT p.period, l.product_id, SUM(l.quantity)::BIGINT AS units_sold,
+             SUM(l.quantity * l.unit_price)::DECIMAL(22,2) AS revenue
+      FROM l JOIN p ON CAST(l.created_at AT TIME ZONE 'UTC' AS DATE) BETWEEN p.start_day AND DATE '2026-06-30'
+      GROUP BY p.period, l.product_id),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY period ORDER BY units_sold DESC, revenue DESC, product_id) AS rank
+      FROM s)
+SELECT r.period, r.rank::INT AS rank, r.product_id, c.sku, c.name, r.units_sold, r.revenue
+FROM r JOIN catalog_products c USING (product_id) WHERE r.rank <= 10
+"""
+
+ORDER_UNITS_SQL = """
+SELECT o.*, COALESCE(u.item_count, 0)::BIGINT AS item_count, COALESCE(u.line_count, 0)::BIGINT AS line_count
+FROM purchase_orders o LEFT JOIN (
+  SELECT order_id, SUM(quantity) AS item_count, COUNT(*) AS line_count FROM (SELECT DISTINCT * FROM order_lines)
+  GROUP BY order_id) u USING (order_id)
+"""
+
+CUSTOMER_ORDERS_SQL = f"""
+SELECT customer_id,
+       ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY created_at DESC, order_id DESC)::INT AS rank,
+       order_id, status, total_amount, item_count, created_at
+FROM ({ORDER_UNITS_SQL}) o WHERE customer_id IN (SELECT customer_id FROM shoppers)
+"""
+
+CUSTOMER_ORDERS_LOOKUP_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY created_at DESC, order_id DESC)::INT AS rank,
+       order_id, status, total_amount, item_count, created_at
+FROM ({ORDER_UNITS_SQL}) o WHERE customer_id = 1
+"""
+
+PRODUCT_AVAILABILITY_SQL = """
+WITH pairs AS (SELECT DISTINCT product_id, warehouse_id FROM command_log WHERE kind = 'reserve'),
+j AS (SELECT pairs.*, CASE WHEN pairs.product_id IS NULL OR pairs.warehouse_id IS NULL THEN '22023'
+                            WHEN p.product_id IS NULL THEN 'P0002' WHEN w.warehouse_id IS NULL THEN 'P0002' END AS sqlstate,
+             s.quantity_on_hand, s.quantity_reserved
+      FROM pairs LEFT JOIN catalog_products p ON p.product_id = pairs.product_id
+      LEFT JOIN depots w ON w.warehouse_id = pairs.warehouse_id
+      LEFT JOIN stock_levels s ON s.product_id = pairs.product_id AND s.warehouse_id = pairs.warehouse_id)
+SELECT product_id, warehouse_id, sqlstate IS NULL AS ok, sqlstate,
+       CASE WHEN sqlstate IS NULL THEN COALESCE(quantity_on_hand, 0) END::INT AS quantity_on_hand,
+       CASE WHEN sqlstate IS NULL THEN COALESCE(quantity_reserved, 0) END::INT AS quantity_reserved,
+       CASE WHEN sqlstate IS NULL THEN COALESCE(quantity_on_hand, 0) - COALESCE(quantity_reserved, 0) END::INT
+         AS quantity_available
+FROM j
+"""
+
+PRODUCT_INVENTORY_SUMMARY_SQL = """
+SELECT p.product_id, p.sku, p.name, c.name AS category, p.price, p.is_active,
+       COUNT(s.warehouse_id)::BIGINT AS warehouse_count,
+       COALESCE(SUM(s.quantity_on_hand), 0)::BIGINT AS quantity_on_hand,
+       COALESCE(SUM(s.quantity_reserved), 0)::BIGINT AS quantity_reserved,
+       (COALESCE(SUM(s.quantity_on_hand), 0) - COALESCE(SUM(s.quantity_reserved), 0))::BIGINT AS quantity_available
+FROM catalog_products p JOIN product_categories c ON c.category_id = p.category_id
+LEFT JOIN stock_levels s ON s.product_id = p.product_id
+GROUP BY p.product_id, p.sku, p.name, c.name, p.price, p.is_active
+"""
+
+INVENTORY_SUMMARY_BY_SKU_SQL = f"SELECT * FROM ({PRODUCT_INVENTORY_SUMMARY_SQL}) WHERE sku = 'OUTD-000007'"
+INVENTORY_SUMMARY_BY_CATEGORY_SQL = f"SELECT * FROM ({PRODUCT_INVENTORY_SUMMARY_SQL}) WHERE category = 'Outdoor'"
+
+ORDER_HISTORY_SQL = """
+SELECT order_id, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY changed_at, history_id)::INT AS rank,
+       history_id, old_status, new_status, changed_at
+FROM (SELECT DISTINCT * FROM status_history)
+"""
+
+OPEN_DEMAND_SQL = """
+SELECT o.warehouse_id, l.product_id, SUM(l.quantity)::BIGINT AS open_units
+FROM (SELECT DISTINCT * FROM order_lines) l JOIN purchase_orders o USING (order_id)
+WHERE o.status IN ('pending', 'paid')
+GROUP BY o.warehouse_id, l.product_id
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+SELECT customer_id, email FROM shoppers s
+WHERE NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.customer_id = s.customer_id)
+"""
+
+MONTHLY_CATEGORY_SALES_SQL = f"""
+WITH l AS ({SOLD_LINES_SQL})
+SELECT date_trunc('month', l.created_at AT TIME ZONE 'UTC')::DATE AS month, p.category_id, c.name AS category,
+       COUNT(DISTINCT l.order_id)::BIGINT AS orders, SUM(l.quantity)::BIGINT AS units_sold,
+       SUM(l.quantity * l.unit_price)::DECIMAL(22,2) AS revenue
+FROM l JOIN catalog_products p USING (product_id) LEFT JOIN product_categories c ON c.category_id = p.category_id
+GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_SPEND_SUMMARY_SQL = """
+SELECT s.customer_id, COUNT(o.order_id)::BIGINT AS orders,
+       COUNT(*) FILTER (WHERE o.status IN ('paid', 'shipped', 'delivered'))::BIGINT AS sold_orders,
+       COALESCE(SUM(o.total_amount) FILTER (WHERE o.status IN ('paid', 'shipped', 'delivered')), 0)::DECIMAL(22,2)
+         AS spent,
+       MIN(o.created_at) AS first_order_at, MAX(o.created_at) AS last_order_at
+FROM shoppers s LEFT JOIN purchase_orders o ON o.customer_id = s.customer_id
+GROUP BY s.customer_id
+"""
+
+TOP_CUSTOMERS_2025_SQL = """
+WITH t AS (SELECT o.customer_id, COUNT(*)::BIGINT AS orders, SUM(o.total_amount)::DECIMAL(22,2) AS spent
+           FROM purchase_orders o JOIN shoppers s USING (customer_id)
+           WHERE o.status IN ('paid', 'shipped', 'delivered')
+             AND o.created_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND o.created_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+           GROUP BY o.customer_id),
+r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY spent DESC, orders DESC, customer_id) AS rank FROM t)
+SELECT r.rank::INT AS rank, r.customer_id, s.email, r.orders, r.spent
+FROM r JOIN shoppers s USING (customer_id) WHERE r.rank <= 10
+"""
+
+WAREHOUSE_ORDER_LOAD_SQL = f"""
+SELECT o.warehouse_id, d.code, o.status, COUNT(*)::BIGINT AS orders, SUM(o.item_count)::BIGINT AS units,
+       SUM(o.total_amount)::DECIMAL(22,2) AS value
+FROM ({ORDER_UNITS_SQL}) o JOIN depots d ON d.warehouse_id = o.warehouse_id
+GROUP BY o.warehouse_id, d.code, o.status
+"""
+
+ORDERS_CREATED_BETWEEN_SQL = f"""
+SELECT order_id, customer_id, warehouse_id, status, total_amount, created_at, line_count AS lines
+FROM ({ORDER_UNITS_SQL})
+WHERE created_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-06-08 00:00:00+00'
+"""
+
+ORDER_STATUS_AS_OF_SQL = """
+SELECT order_id, new_status AS status, changed_at AS since FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY changed_at DESC, history_id DESC) AS rn
+  FROM status_history WHERE changed_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00') WHERE rn = 1
+"""
+
+STATUS_DURATIONS_SQL = """
+SELECT history_id, order_id, new_status AS status, changed_at AS entered_at,
+       LEAD(changed_at) OVER w AS left_at,
+       FLOOR((epoch_us(LEAD(changed_at) OVER w) - epoch_us(changed_at)) / 1000000.0)::BIGINT AS seconds
+FROM (SELECT DISTINCT * FROM status_history)
+WINDOW w AS (PARTITION BY order_id ORDER BY changed_at, history_id)
+"""
+
+ORDER_FUNNEL_SQL = """
+WITH f AS (SELECT order_id, BOOL_OR(new_status = 'pending') AS pe, BOOL_OR(new_status = 'paid') AS pa,
+                  BOOL_OR(new_status = 'shipped') AS sh, BOOL_OR(new_status = 'delivered') AS de,
+                  BOOL_OR(new_status = 'cancelled') AS ca
+           FROM status_history GROUP BY order_id)
+SELECT date_trunc('month', o.created_at AT TIME ZONE 'UTC')::DATE AS month, COUNT(*)::BIGINT AS created,
+       COUNT(*) FILTER (WHERE f.pe)::BIGINT AS pending, COUNT(*) FILTER (WHERE f.pa)::BIGINT AS paid,
+       COUNT(*) FILTER (WHERE f.sh)::BIGINT AS shipped, COUNT(*) FILTER (WHERE f.de)::BIGINT AS delivered,
+       COUNT(*) FILTER (WHERE f.ca)::BIGINT AS cancelled
+FROM purchase_orders o LEFT JOIN f USING (order_id) GROUP BY 1
+"""
+
+CUSTOMER_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', created_at AT TIME ZONE 'UTC')::DATE AS month
+           FROM purchase_orders WHERE customer_id IN (SELECT customer_id FROM shoppers)),
+c AS (SELECT customer_id, MIN(month) AS cohort FROM m GROUP BY customer_id),
+z AS (SELECT cohort, COUNT(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT c.cohort, ((year(m.month) - year(c.cohort)) * 12 + month(m.month) - month(c.cohort))::INT AS months_after,
+       COUNT(*)::BIGINT AS customers, ANY_VALUE(z.cohort_size)::BIGINT AS cohort_size
+FROM m JOIN c USING (customer_id) JOIN z USING (cohort) GROUP BY 1, 2
+"""
+
+STOCK_VALUE_BY_WAREHOUSE_SQL = """
+SELECT d.warehouse_id, d.code, COUNT(s.product_id)::BIGINT AS products,
+       COALESCE(SUM(s.quantity_on_hand), 0)::BIGINT AS on_hand, COALESCE(SUM(s.quantity_reserved), 0)::BIGINT AS reserved,
+       (COALESCE(SUM(s.quantity_on_hand), 0) - COALESCE(SUM(s.quantity_reserved), 0))::BIGINT AS available,
+       COALESCE(SUM(s.quantity_on_hand * s.price), 0)::DECIMAL(38,2) AS value
+FROM depots d LEFT JOIN (SELECT st.*, p.price FROM stock_levels st JOIN catalog_products p USING (product_id)) s
+  ON s.warehouse_id = d.warehouse_id
+GROUP BY d.warehouse_id, d.code
+"""
+
+FULFILMENT_LEAD_TIMES_SQL = """
+WITH h AS (SELECT order_id, MIN(changed_at) FILTER (WHERE old_status IS NULL) AS created,
+                  MIN(changed_at) FILTER (WHERE new_status = 'shipped') AS shipped
+           FROM status_history GROUP BY order_id),
+t AS (SELECT o.warehouse_id, date_trunc('month', o.created_at AT TIME ZONE 'UTC')::DATE AS month,
+             (epoch_us(h.shipped) - epoch_us(h.created)) / 3600000000.0 AS hours
+      FROM purchase_orders o JOIN h USING (order_id) WHERE h.created IS NOT NULL AND h.shipped IS NOT NULL)
+SELECT warehouse_id, month, COUNT(*)::BIGINT AS orders, MEDIAN(hours)::DOUBLE AS median_hours,
+       MAX(hours)::DOUBLE AS max_hours
+FROM t GROUP BY 1, 2
+"""
+
+CANCELLATION_RATES_SQL = """
+WITH p AS (SELECT DISTINCT l.order_id, l.product_id, o.status FROM order_lines l JOIN purchase_orders o USING (order_id))
+SELECT product_id, COUNT(*)::BIGINT AS orders, COUNT(*) FILTER (WHERE status = 'cancelled')::BIGINT AS cancelled,
+       (COUNT(*) FILTER (WHERE status = 'cancelled'))::DOUBLE / COUNT(*) AS rate
+FROM p GROUP BY product_id
+"""
