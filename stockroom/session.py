@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Request bodies may repeat a key; as in the JSON the shop accepts, the last one wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -34,8 +35,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_utc(spark: SparkSession) -> None:
+    """Session settings the jobs rely on, and the package shipped to Python workers."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    ship_package(spark)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -100,3 +103,32 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 __all__ = ["build_session", "ensure_utc", "shared_dir", "new_run_dir", "path_exists", "list_dirs",
            "write_marker", "local_path"]
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (Arrow UDFs, folds, stateful streams).
+
+    The package is zipped once per process and added with ``addPyFile``, so jobs run the
+    same whether or not the package is installed on the executors.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="stockroom-")
+    archive = os.path.join(folder, "stockroom.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
