@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import ALLOWED_MOVES, MAX_MONEY, MONEY, STATUSES, line_value
 from ..functions.running import ordered_fold, running_sum
+from ..session import cut_lineage
 from ..sources.tables import Shop
 from .requests import parse_order_requests
 
@@ -184,8 +185,8 @@ def create_orders(shop: Shop, requests: DataFrame | None = None) -> OrderResult:
         "request_seq", "requested_at", "customer_id", "warehouse_id", "items")
     parsed = parse_order_requests(reqs)
     customers = shop["shoppers"].select("customer_id", F.lit(True).alias("_c"))
-    parsed = parsed.join(customers, "customer_id", "left").withColumn(
-        "_pre", F.when(F.col("error").isNotNull(), F.lit("22023")).when(F.col("_c").isNull(), F.lit("P0002")))
+    parsed = cut_lineage(parsed.join(customers, "customer_id", "left").withColumn(
+        "_pre", F.when(F.col("error").isNotNull(), F.lit("22023")).when(F.col("_c").isNull(), F.lit("P0002"))))
     head = parsed.select("request_seq", "requested_at", "customer_id", "warehouse_id", "_pre")
     products = shop["catalog_products"].select("product_id", F.col("is_active").alias("_pa"), "price")
     depots = shop["depots"].select("warehouse_id", F.col("is_active").alias("_wa"))
@@ -202,7 +203,8 @@ def create_orders(shop: Shop, requests: DataFrame | None = None) -> OrderResult:
         F.sum(line_value("quantity", "price")).alias("total"))
     per_req = per_req.withColumn("overflow", F.coalesce(F.col("total") > F.lit(MAX_MONEY).cast("decimal(38,2)"),
                                                         F.lit(False)))
-    lines = lines.join(per_req, "request_seq", "inner")
+    lines = cut_lineage(lines.join(per_req, "request_seq", "inner"))
+    per_req = lines.select("request_seq", "first_bad", "total", "overflow").dropDuplicates(["request_seq"])
     # Lines checked before the request's first catalogue failure; later lines never matter.
     relevant = lines.filter(F.col("first_bad").isNull() | (F.col("product_id") <= F.col("first_bad")))
     candidates = relevant.filter(F.col("first_bad").isNull() & ~F.col("overflow"))

@@ -71,7 +71,7 @@ def backfill_creation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = shop_of(spark, data_dir)
     out = run_dir(spark, "backfill_creation_history")
     rows = materialize(M.backfill_creation_history(shop).report, f"{out}/report.parquet")
-    history = shop["status_history"].unionByName(rows.select(
-        "history_id", "order_id", F.lit(None).cast("string").alias("old_status"), "new_status", "changed_at"))
-    write_version(spark, f"{out}/snapshot", {"status_history": history})
+    added = rows.select("history_id", "order_id", F.lit(None).cast("string").alias("old_status"), "new_status",
+                        "changed_at")
+    write_version(spark, f"{out}/snapshot", {}, appends={"status_history": added}, base=data_dir)
     return rows

@@ -132,3 +132,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds many branches of a plan (each branch would
+    otherwise recompute it, Python UDFs included) and where a lost executor should not
+    force recomputation from the source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

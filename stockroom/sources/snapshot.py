@@ -19,6 +19,8 @@ from .schemas import READ_SCHEMAS, SHOP_TABLES
 from .tables import Shop
 
 MARKER = "_COMPLETE"
+BASE = "_BASE"
+ADDED = ".added.parquet"
 
 # Physical layouts: how purchase_orders and status_history are clustered in their files,
 # so that Parquet min/max statistics let range and key lookups skip row groups.
@@ -53,13 +55,26 @@ def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None) -
 
 
 def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], layout: str = "created_at",
-                  version: str | None = None) -> str:
-    """Write ``tables`` as a new complete version below ``root`` and return its path."""
+                  version: str | None = None, appends: dict[str, DataFrame] | None = None,
+                  base: str | None = None) -> str:
+    """Write a new complete version below ``root`` and return its path.
+
+    ``tables`` are written whole. ``appends`` hold only the rows added to a table that only
+    grows (orders, lines, history); readers add them to the same table of ``base`` (a data
+    folder or an earlier version), so a batch never rewrites the large tables it extends.
+    The completion marker is written last.
+    """
     path = f"{root.rstrip('/')}/v={version or new_version_id()}"
     order = LAYOUTS[layout]
     for name, df in tables.items():
         write_table(df, f"{path}/{name}.parquet", order.get(name))
-    write_marker(spark, f"{path}/{MARKER}", ",".join(sorted(tables)))
+    for name, df in (appends or {}).items():
+        write_table(df, f"{path}/{name}{ADDED}", order.get(name))
+    if appends and base is None:
+        raise ValueError("appended rows need the base they extend")
+    if base is not None:
+        write_marker(spark, f"{path}/{BASE}", base)
+    write_marker(spark, f"{path}/{MARKER}", ",".join(sorted(tables) + sorted(appends or {})))
     return path
 
 
@@ -81,8 +96,31 @@ def write_snapshot(shop: Shop, root: str, layout: str = "created_at",
     return path, counts
 
 
+def _read_text(spark: SparkSession, path: str) -> str:
+    return "".join(r.value for r in spark.read.text(path).collect())
+
+
 def read_version(spark: SparkSession, path: str) -> Shop:
-    return Shop(spark, path)
+    """The tables of a version: whole tables from it, grown tables as base rows plus added rows."""
+    frames: dict[str, DataFrame] = {}
+    base = _read_text(spark, f"{path}/{BASE}") if path_exists(spark, f"{path}/{BASE}") else None
+    base_shop = None
+    if base is not None:
+        base_shop = read_version(spark, base) if path_exists(spark, f"{base}/{MARKER}") else Shop(spark, base)
+    for name in READ_SCHEMAS:
+        whole = f"{path}/{name}.parquet"
+        added = f"{path}/{name}{ADDED}"
+        if path_exists(spark, whole):
+            frames[name] = spark.read.schema(READ_SCHEMAS[name]).parquet(whole)
+        elif base_shop is not None:
+            try:
+                frames[name] = base_shop[name]
+            except KeyError:
+                pass
+            if path_exists(spark, added):
+                extra = spark.read.schema(READ_SCHEMAS[name]).parquet(added)
+                frames[name] = frames[name].unionByName(extra) if name in frames else extra
+    return Shop(spark, None, frames)
 
 
 def write_documents(df: DataFrame, path: str, column: str = "document") -> None:
