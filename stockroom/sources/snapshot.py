@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import list_dirs, path_exists, write_marker
+from ..session import list_dirs, path_exists, read_marker, write_marker
 from .schemas import READ_SCHEMAS, SHOP_TABLES
 from .tables import Shop
 
@@ -96,14 +96,10 @@ def write_snapshot(shop: Shop, root: str, layout: str = "created_at",
     return path, counts
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    return "".join(r.value for r in spark.read.text(path).collect())
-
-
 def read_version(spark: SparkSession, path: str) -> Shop:
     """The tables of a version: whole tables from it, grown tables as base rows plus added rows."""
     frames: dict[str, DataFrame] = {}
-    base = _read_text(spark, f"{path}/{BASE}") if path_exists(spark, f"{path}/{BASE}") else None
+    base = read_marker(spark, f"{path}/{BASE}") if path_exists(spark, f"{path}/{BASE}") else None
     base_shop = None
     if base is not None:
         base_shop = read_version(spark, base) if path_exists(spark, f"{base}/{MARKER}") else Shop(spark, base)
