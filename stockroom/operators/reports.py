@@ -216,12 +216,38 @@ def product_inventory_summary(shop: Shop) -> DataFrame:
                     (oh - rs).alias("quantity_available"))
 
 
+def filtered_inventory_summary(shop: Shop, sku: str | None = None, category: str | None = None) -> DataFrame:
+    """Summary rows of the products picked by SKU or category name (both matched exactly).
+
+    The filter is applied to the catalogue first and the stock rows are semi-joined to the
+    chosen products before they are summed, so a selective lookup streams the stock table
+    once against a small build side instead of aggregating all of it.
+    """
+    products = shop["catalog_products"].select("product_id", "category_id", "sku", "name", "price", "is_active")
+    cats = shop["product_categories"].select("category_id", F.col("name").alias("category"))
+    if sku is not None:
+        products = products.filter(F.col("sku") == F.lit(sku))
+    if category is not None:
+        cats = cats.filter(F.col("category") == F.lit(category))
+    chosen = products.join(cats, "category_id", "inner")
+    stock = shop.clean("stock_levels").join(chosen.select("product_id"), "product_id", "left_semi")
+    per = stock.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("warehouse_count"), F.sum("quantity_on_hand").alias("quantity_on_hand"),
+        F.sum("quantity_reserved").alias("quantity_reserved"))
+    z = F.lit(0).cast("long")
+    j = chosen.join(per, "product_id", "left")
+    oh, rs = F.coalesce("quantity_on_hand", z), F.coalesce("quantity_reserved", z)
+    return j.select("product_id", "sku", "name", "category", "price", "is_active",
+                    F.coalesce("warehouse_count", z).alias("warehouse_count"), oh.alias("quantity_on_hand"),
+                    rs.alias("quantity_reserved"), (oh - rs).alias("quantity_available"))
+
+
 def inventory_summary_by_sku(shop: Shop, sku: str = "OUTD-000007") -> DataFrame:
-    return product_inventory_summary(shop).filter(F.col("sku") == F.lit(sku))
+    return filtered_inventory_summary(shop, sku=sku)
 
 
 def inventory_summary_by_category(shop: Shop, category: str = "Outdoor") -> DataFrame:
-    return product_inventory_summary(shop).filter(F.col("category") == F.lit(category))
+    return filtered_inventory_summary(shop, category=category)
 
 
 def distinct_history(shop: Shop) -> DataFrame:

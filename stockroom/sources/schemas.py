@@ -76,7 +76,6 @@ SHOP_TABLES = ("product_categories", "catalog_products", "depots", "stock_levels
 
 # Tables whose rows may be delivered more than once; equal keys mean exact copies.
 COPY_KEYS: dict[str, tuple[str, ...]] = {
-    "stock_levels": ("product_id", "warehouse_id"),
     "order_lines": ("order_item_id",),
     "status_history": ("history_id",),
     "command_log": ("request_seq",),
