@@ -3,6 +3,8 @@
 Spark's Parquet tables do not enforce NOT NULL, CHECK, UNIQUE or FOREIGN KEY rules, so each
 rule is a scan (or a join) that returns the rows breaking it. Every check scans a table
 once for all its rules: the rules of a row become an array of broken names that is exploded.
+Rows count once: tables that may hold redelivered copies drop them by their key
+(``Shop.clean``); the others hold no repeated rows.
 """
 
 from __future__ import annotations
@@ -97,14 +99,14 @@ def check_not_null(shop: Shop) -> DataFrame:
     for table in SHOP_TABLES:
         cols = [f.name for f in SCHEMAS[table].fields if (table, f.name) not in NULLABLE]
         rules = [(c, F.col(c).isNotNull()) for c in cols]
-        parts.append(_explode_names(shop[table].distinct(), table, rules, "23502"))
+        parts.append(_explode_names(shop.clean(table), table, rules, "23502"))
     return _union(parts)
 
 
 def check_rules(shop: Shop) -> DataFrame:
     """23514: one row per distinct row and broken named row rule."""
     rules = row_rules()
-    return _union([_explode_names(shop[t].distinct(), t, rules[t], "23514") for t in SHOP_TABLES])
+    return _union([_explode_names(shop.clean(t), t, rules[t], "23514") for t in SHOP_TABLES])
 
 
 # Primary and unique keys: (table, constraint, key expressions).
@@ -143,7 +145,7 @@ def check_unique(shop: Shop) -> DataFrame:
             text = F.concat(*[x for e in exprs for x in (e.cast("string"), F.lit(","))][:-1]) \
                 if len(exprs) > 1 else exprs[0].cast("string")
             entries.append(F.struct(F.lit(name).alias("c"), text.alias("k")))
-        e = shop[table].distinct().select(F.explode(F.array(*entries)).alias("e"))
+        e = shop.clean(table).select(F.explode(F.array(*entries)).alias("e"))
         parts.append(e.select(F.lit(table).alias("table_name"), F.col("e.c").alias("constraint_name"),
                               F.col("e.k").alias("key_value")).filter(F.col("key_value").isNotNull()))
     counts = _union(parts).groupBy("table_name", "constraint_name", "key_value").agg(
@@ -169,7 +171,7 @@ def check_foreign_keys(shop: Shop) -> DataFrame:
     """23503: distinct rows whose non-NULL reference matches no parent row (anti joins)."""
     parts = []
     for child, name, col, parent in FOREIGN_KEYS:
-        rows = shop[child].distinct().filter(F.col(col).isNotNull())
+        rows = shop.clean(child).filter(F.col(col).isNotNull())
         orphans = rows.join(shop[parent].select(col).filter(F.col(col).isNotNull()), col, "left_anti")
         parts.append(orphans.select(F.lit(child).alias("table_name"), F.lit(name).alias("constraint_name"),
                                     F.lit("23503").alias("sqlstate"), row_key(child).alias("row_key"),

@@ -286,20 +286,20 @@ def dataset_profile(shop: Shop) -> DataFrame:
 
     parts = []
     for name in SHOP_TABLES:
-        parts.append(shop[name].distinct().agg(F.count(F.lit(1)).cast("double").alias("value"))
+        parts.append(shop.clean(name).agg(F.count(F.lit(1)).cast("double").alias("value"))
                      .select(F.lit(f"rows.{name}").alias("metric"), "value", F.lit(None).cast("string").alias("text")))
     statuses = shop["purchase_orders"].select("status").distinct()
     parts.append(statuses.agg(
         F.count("status").cast("double").alias("value"),
         F.array_join(F.array_sort(F.collect_list("status")), ",").alias("text"))
         .select(F.lit("statuses").alias("metric"), "value", "text"))
-    per_order = shop["order_lines"].distinct().groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    per_order = shop.clean("order_lines").groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
     lpo = per_order.agg(F.min("n").cast("double").alias("mn"), F.max("n").cast("double").alias("mx"))
     parts.append(lpo.select(F.lit("lines_per_order.min").alias("metric"), F.col("mn").alias("value"),
                             F.lit(None).cast("string").alias("text")))
     parts.append(lpo.select(F.lit("lines_per_order.max").alias("metric"), F.col("mx").alias("value"),
                             F.lit(None).cast("string").alias("text")))
-    per_cust = shop["purchase_orders"].distinct().groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    per_cust = shop.clean("purchase_orders").groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     opc = per_cust.agg(F.median("n").cast("double").alias("md"), F.max("n").cast("double").alias("mx"))
     parts.append(opc.select(F.lit("orders_per_customer.median").alias("metric"), F.col("md").alias("value"),
                             F.lit(None).cast("string").alias("text")))

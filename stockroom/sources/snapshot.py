@@ -85,7 +85,7 @@ def write_snapshot(shop: Shop, root: str, layout: str = "created_at",
     The counts are read back from the written files, so they describe what readers will see.
     """
     spark = shop.spark
-    frames = {name: shop[name].distinct() for name in tables}
+    frames = {name: shop.clean(name) for name in tables}
     path = write_version(spark, root, frames, layout)
     counts = None
     for name in tables:

@@ -31,7 +31,9 @@ class Shop:
     """Lazily read shop tables from one folder.
 
     ``shop["order_lines"]`` is the raw typed table; ``shop.clean("order_lines")`` has exact
-    copies removed. Nothing is scanned until a job runs an action, and Catalyst prunes the
+    copies removed. Tables that may receive redelivered rows (lines, history, requests,
+    payloads) drop copies by their key; the other tables hold no repeated rows, so their
+    clean form is the table itself and costs no shuffle. Nothing is scanned until a job runs an action, and Catalyst prunes the
     columns each job needs straight into the Parquet scan.
     """
 
