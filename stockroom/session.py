@@ -109,17 +109,18 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (Arrow UDFs, folds, stateful streams).
+    """Make this package importable by local Python workers (Arrow UDFs, folds, stateful streams).
 
-    The package is zipped once per process and added with ``addPyFile``, so jobs run the
-    same whether or not the package is installed on the executors.
+    In local mode the package is zipped once per process and added with ``addPyFile``, so
+    jobs run from a source checkout. On a cluster the package is deployed with the
+    application (``spark-submit --py-files``) and nothing is shipped here.
     """
     import os
     import tempfile
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="stockroom-")
