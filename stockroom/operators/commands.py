@@ -207,9 +207,16 @@ def create_orders(shop: Shop, requests: DataFrame | None = None) -> OrderResult:
     per_req = lines.select("request_seq", "first_bad", "total", "overflow").dropDuplicates(["request_seq"])
     # Lines checked before the request's first catalogue failure; later lines never matter.
     relevant = lines.filter(F.col("first_bad").isNull() | (F.col("product_id") <= F.col("first_bad")))
-    candidates = relevant.filter(F.col("first_bad").isNull() & ~F.col("overflow"))
-    demand = candidates.groupBy(*KEY).agg(F.sum("quantity").alias("_demand"), F.first("avail0").alias("_a"))
-    contended_keys = demand.filter(F.col("_demand") > F.col("_a")).select(*KEY, F.lit(True).alias("contended"))
+    # A key is safe when every line checked on it passes whatever the order: the requests
+    # that may succeed together fit, and so does the largest line of a request bound to fail
+    # later (it takes nothing, but is checked against what the others left).
+    candidate = F.col("first_bad").isNull() & ~F.col("overflow")
+    demand = relevant.groupBy(*KEY).agg(
+        F.coalesce(F.sum(F.when(candidate, F.col("quantity"))), F.lit(0)).alias("_demand"),
+        F.coalesce(F.max(F.when(~candidate, F.col("quantity"))), F.lit(0)).alias("_probe"),
+        F.first("avail0").alias("_a"))
+    contended_keys = (demand.filter(F.col("_demand") + F.col("_probe") > F.col("_a"))
+                      .select(*KEY, F.lit(True).alias("contended")))
     relevant = (relevant.join(contended_keys, KEY, "left")
                 .withColumn("contended", F.coalesce("contended", F.lit(False))))
     touches = relevant.groupBy("request_seq").agg(F.max(F.col("contended").cast("int")).alias("_touch"))

@@ -157,3 +157,16 @@ def test_status_changes_match_serial_model(spark):
     new_stock = C.apply_stock_effects(shop, C.stock_effects(shop, outcomes)).collect()
     assert {(r["product_id"], r["warehouse_id"]): (r["quantity_on_hand"], r["quantity_reserved"])
             for r in new_stock} == final_stock
+
+
+def test_failing_order_is_checked_against_stock_left_by_earlier_orders(spark):
+    tables = catalog(2, price=10)
+    tables["shoppers"] = customers(1)
+    tables["stock_levels"] = [{"product_id": 1, "warehouse_id": 1, "quantity_on_hand": 5, "quantity_reserved": 0}]
+    items = [json.dumps([{"product_id": 1, "quantity": 5}]),
+             json.dumps([{"product_id": 1, "quantity": 3}, {"product_id": 9, "quantity": 1}]),
+             json.dumps([{"product_id": 1, "quantity": 1}])]
+    tables["command_log"] = [{"request_seq": s, "requested_at": T0, "kind": "create_order", "customer_id": 1,
+                              "warehouse_id": 1, "items": i} for s, i in enumerate(items, start=1)]
+    got = {r["request_seq"]: r["sqlstate"] for r in C.create_orders(make_shop(spark, **tables)).outcomes.collect()}
+    assert got == {1: None, 2: "JD001", 3: "JD001"}
