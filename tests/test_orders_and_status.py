@@ -170,3 +170,24 @@ def test_failing_order_is_checked_against_stock_left_by_earlier_orders(spark):
                               "warehouse_id": 1, "items": i} for s, i in enumerate(items, start=1)]
     got = {r["request_seq"]: r["sqlstate"] for r in C.create_orders(make_shop(spark, **tables)).outcomes.collect()}
     assert got == {1: None, 2: "JD001", 3: "JD001"}
+
+
+def test_random_tight_stock_orders(spark):
+    rnd = random.Random(19)
+    tables = catalog(5, inactive=(5,), price=7)
+    tables["shoppers"] = customers(2)
+    stock = {(p, w): (rnd.randint(0, 6), rnd.randint(0, 2)) for p in range(1, 6) for w in (1, 2)}
+    tables["stock_levels"] = [{"product_id": p, "warehouse_id": w, "quantity_on_hand": oh, "quantity_reserved": r}
+                              for (p, w), (oh, r) in stock.items()]
+    reqs = []
+    for s in range(1, 150):
+        k = rnd.choice([1, 2, 3])
+        lines = [{"product_id": p, "quantity": rnd.choice([1, 2, 3])} for p in rnd.sample([1, 2, 3, 4, 5, 8, 9], k)]
+        reqs.append((s, rnd.choice([1, 1, 2, 5]), rnd.choice([1, 2, 2, 4]), json.dumps(lines)))
+    tables["command_log"] = [{"request_seq": s, "requested_at": ts(s), "kind": "create_order", "customer_id": c,
+                              "warehouse_id": w, "items": i} for s, c, w, i in reqs]
+    res = C.create_orders(make_shop(spark, **tables))
+    got = {r["request_seq"]: (r["ok"], r["sqlstate"], r["total_amount"]) for r in res.outcomes.collect()}
+    products = {p["product_id"]: (p["is_active"], p["price"]) for p in tables["catalog_products"]}
+    depots = {d["warehouse_id"]: d["is_active"] for d in tables["depots"]}
+    assert got == serial_orders(stock, products, depots, {1, 2}, reqs)
