@@ -46,3 +46,13 @@ def assign_ids(rows: DataFrame, order_by: list[str], base: int, name: str,
     out = numbered.join(F.broadcast(offsets), "_pid", "inner")
     return (out.withColumn(name, F.lit(base).cast("long") + F.col("_off") + F.col("_local"))
             .drop("_pid", "_local", "_off"))
+
+
+def line_ids(lines: DataFrame, seq_col: str, line_col: str, base: int, name: str = "order_item_id") -> DataFrame:
+    """New line ids without a global numbering: base + (seq - 1) * width + line number.
+
+    ``width`` is the longest line list, so ids of different orders never collide and all
+    lie above ``base``; they are unique and stable, not dense.
+    """
+    width = lines.agg(F.max(line_col)).first()[0] or 1
+    return lines.withColumn(name, F.lit(base) + (F.col(seq_col) - 1) * F.lit(int(width)) + F.col(line_col))

@@ -85,8 +85,8 @@ def reserve_stock(shop: Shop, requests: DataFrame | None = None) -> DataFrame:
                .when(F.col("_wa").isNull(), F.format_string("warehouse %d does not exist", w))
                .when(~F.col("_pa"), F.format_string("product %d is not active", p))
                .when(~F.col("_wa"), F.format_string("warehouse %d is not active", w)))
-    checked = (j.withColumn("_s", sqlstate).withColumn("message", message)
-               .withColumn("avail0", F.coalesce("avail0", F.lit(0).cast("long"))))
+    checked = cut_lineage(j.withColumn("_s", sqlstate).withColumn("message", message)
+                          .withColumn("avail0", F.coalesce("avail0", F.lit(0).cast("long"))))
     static_bad = checked.filter(F.col("_s").isNotNull()).select(
         "request_seq", "product_id", "warehouse_id", "quantity", F.lit(False).alias("ok"),
         F.col("_s").alias("sqlstate"), F.lit(None).cast("long").alias("remaining"),
@@ -334,7 +334,7 @@ def update_order_status(shop: Shop, requests: DataFrame | None = None) -> Status
     sqlstate = (F.when(F.col("order_id").isNull() | F.col("new_status").isNull(), "22023")
                 .when(~F.col("new_status").isin(*STATUSES), "22023")
                 .when(F.col("status").isNull(), "P0002"))
-    j = j.withColumn("_s", sqlstate)
+    j = cut_lineage(j.withColumn("_s", sqlstate))
     static_bad = j.filter(F.col("_s").isNotNull()).select(
         "request_seq", F.lit(False).alias("ok"), F.col("_s").alias("sqlstate"),
         F.lit(None).cast("string").alias("previous_status"), "order_id", "new_status", "requested_at",
@@ -344,7 +344,7 @@ def update_order_status(shop: Shop, requests: DataFrame | None = None) -> Status
     moving = valid.filter(F.col("new_status").isin("cancelled", "shipped")).select("order_id").distinct()
     touched = order_line_totals(shop, orders.join(moving, "order_id", "left_semi"))
     stock = shop.clean("stock_levels").select(*KEY, "quantity_on_hand", "quantity_reserved")
-    tl = touched.join(stock, KEY, "left")
+    tl = cut_lineage(touched.join(stock, KEY, "left"))
     missing = tl.groupBy("order_id").agg(F.max(F.col("quantity_on_hand").isNull().cast("int")).alias("_m"))
     bounds = (tl.filter(F.col("quantity_on_hand").isNotNull())
               .groupBy(*KEY).agg(F.sum(F.greatest("quantity", F.lit(0))).alias("_dp"),
