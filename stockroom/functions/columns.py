@@ -43,12 +43,6 @@ def money_sum(value: Column) -> Column:
     return F.sum(value).cast(MONEY_SUM)
 
 
-def fits_money(value: Column) -> Column:
-    """NULL where a value does not fit decimal(12,2), else the value as decimal(12,2)."""
-    return F.when((value >= F.lit(0).cast(MONEY_SUM) - F.lit(MAX_MONEY).cast(MONEY_SUM))
-                  & (value <= F.lit(MAX_MONEY).cast(MONEY_SUM)), value.cast(MONEY))
-
-
 def month_start(ts: Column | str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.trunc(F.to_date(c), "month")

@@ -16,8 +16,6 @@ from ..functions.columns import ALLOWED_MOVES, STATUSES, distinct_lines, line_va
 from ..sources.schemas import ROW_KEY, SCHEMAS, SHOP_TABLES
 from ..sources.tables import Shop
 
-VIOLATION_COLS = ["table_name", "constraint_name", "sqlstate", "row_key"]
-
 # Columns that accept NULL; every other column of the shop tables must be filled.
 NULLABLE = {("product_categories", "description"), ("catalog_products", "description"),
             ("status_history", "old_status")}

@@ -62,15 +62,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """Filesystem path for a ``file:`` or plain path, else None (remote storage)."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's filesystem so it works on any store."""
     jvm = spark.sparkContext._jvm
@@ -101,8 +92,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
-__all__ = ["build_session", "ensure_utc", "shared_dir", "new_run_dir", "path_exists", "list_dirs",
-           "write_marker", "local_path"]
 
 
 _SHIPPED: set[int] = set()
