@@ -22,12 +22,15 @@ MARKER = "_COMPLETE"
 BASE = "_BASE"
 ADDED = ".added.parquet"
 
-# Physical layouts: how purchase_orders and status_history are clustered in their files,
-# so that Parquet min/max statistics let range and key lookups skip row groups.
+# Physical layouts: how orders, lines and history are clustered in their files, so that
+# Parquet min/max statistics let range and key lookups skip row groups. Order ids grow with
+# creation time, so lines sorted by order id follow the orders' time order too.
 LAYOUTS = {
     "created_at": {"purchase_orders": ["created_at", "order_id"],
+                   "order_lines": ["order_id", "order_item_id"],
                    "status_history": ["order_id", "changed_at"]},
     "customer": {"purchase_orders": ["customer_id", "created_at"],
+                 "order_lines": ["order_id", "order_item_id"],
                  "status_history": ["order_id", "changed_at"]},
 }
 
