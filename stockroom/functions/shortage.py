@@ -1,0 +1,77 @@
+"""First-come, first-served allocation of a short stock key, split into parallel slices.
+
+Past the first shortage a key has few units left (fewer than the request that hit the
+shortage), and what is left only shrinks. For a key with at most ``limit`` units left, the
+effect of a slice of its requests on the units left is a function of the units it starts
+with, a table of ``limit + 1`` entries. Slices compute their tables in parallel (NumPy over
+all starting values at once), each key composes its tables in slice order, and every slice
+then replays its requests from its own starting value. No task holds more than a slice.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+KEY = ["product_id", "warehouse_id"]
+
+TABLE = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("warehouse_id", T.LongType()),
+                      T.StructField("_slice", T.LongType()), T.StructField("_f", T.ArrayType(T.LongType()))])
+START = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("warehouse_id", T.LongType()),
+                      T.StructField("_slice", T.LongType()), T.StructField("_start", T.LongType())])
+OUT = T.StructType([T.StructField("request_seq", T.LongType()), T.StructField("ok", T.BooleanType()),
+                    T.StructField("remaining", T.LongType()), T.StructField("available", T.LongType())])
+
+
+def _slice_table(g: pd.DataFrame) -> pd.DataFrame:
+    g = g.sort_values("request_seq")
+    top = int(g["_r0"].iloc[0])
+    left = np.arange(top + 1, dtype=np.int64)
+    for q in g["quantity"].to_numpy(dtype=np.int64):
+        left = np.where(q <= left, left - q, left)
+    return pd.DataFrame({"product_id": [g["product_id"].iloc[0]], "warehouse_id": [g["warehouse_id"].iloc[0]],
+                         "_slice": [g["_slice"].iloc[0]], "_f": [left.tolist()]})
+
+
+def _compose(g: pd.DataFrame) -> pd.DataFrame:
+    g = g.sort_values("_slice")
+    left = int(g["_r0"].iloc[0])
+    starts = []
+    for f in g["_f"]:
+        starts.append(left)
+        left = int(f[left])
+    return pd.DataFrame({"product_id": g["product_id"].to_numpy(), "warehouse_id": g["warehouse_id"].to_numpy(),
+                         "_slice": g["_slice"].to_numpy(), "_start": starts})
+
+
+def _replay(g: pd.DataFrame) -> pd.DataFrame:
+    g = g.sort_values("request_seq")
+    left = int(g["_start"].iloc[0])
+    ok, rem, avail = [], [], []
+    for q in g["quantity"].to_numpy(dtype=np.int64):
+        avail.append(left)
+        if q <= left:
+            left -= int(q)
+            ok.append(True)
+            rem.append(left)
+        else:
+            ok.append(False)
+            rem.append(None)
+    return pd.DataFrame({"request_seq": g["request_seq"].to_numpy(), "ok": ok,
+                         "remaining": pd.array(rem, dtype="Int64"), "available": avail})
+
+
+def allocate_short_keys(tail: DataFrame, width: int = 4096) -> DataFrame:
+    """Outcomes of the requests of short keys; ``tail`` has request_seq, key, quantity and
+    ``_r0``, the units left when the key first ran short (the same on every row of a key)."""
+    sliced = tail.withColumn("_slice", F.floor(F.col("request_seq") / F.lit(width)).cast("long"))
+    tables = (sliced.select("request_seq", *KEY, "quantity", "_r0", "_slice")
+              .groupBy(*KEY, "_slice").applyInPandas(_slice_table, TABLE))
+    r0 = sliced.groupBy(*KEY).agg(F.first("_r0").alias("_r0"))
+    starts = tables.join(r0, KEY, "inner").groupBy(*KEY).applyInPandas(_compose, START)
+    return (sliced.join(starts, [*KEY, "_slice"], "inner")
+            .select("request_seq", *KEY, "quantity", "_slice", "_start")
+            .groupBy(*KEY, "_slice").applyInPandas(_replay, OUT))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import ALLOWED_MOVES, MAX_MONEY, MONEY, STATUSES, line_value
 from ..functions.running import ordered_fold, running_sum
+from ..functions.shortage import allocate_short_keys
 from ..session import cut_lineage
 from ..sources.tables import Shop
 from .requests import parse_order_requests
@@ -56,15 +57,16 @@ def _reserve_step(rec: dict, state: dict) -> dict:
     return {"request_seq": rec["request_seq"], "ok": False, "remaining": None, "available": left}
 
 
-def reserve_stock(shop: Shop, requests: DataFrame | None = None) -> DataFrame:
+def reserve_stock(shop: Shop, requests: DataFrame | None = None, short_limit: int = 256) -> DataFrame:
     """Reserve units first come, first served, without partial fills.
 
     Checks in order: NULL argument or quantity below 1 (22023), unknown product then
     warehouse (P0002), inactive product then warehouse (JD002), shortage (JD001).
     Requests that pass the catalogue checks get a running sum of requested units per stock
     key; while it stays within the available units every request is accepted (this prefix
-    is computed in parallel slices). From the first shortage on, a key's remaining requests
-    are folded in order, since a rejection leaves units for later, smaller requests.
+    is computed in parallel slices). From the first shortage on, a rejection leaves units for
+    later, smaller requests, so order matters: keys with at most ``short_limit`` units left
+    are replayed in parallel slices (``functions.shortage``), the others by an ordered fold.
     """
     reqs = (requests if requests is not None else requests_of(shop, "reserve")).select(
         "request_seq", "product_id", "warehouse_id", "quantity")
@@ -99,7 +101,13 @@ def reserve_stock(shop: Shop, requests: DataFrame | None = None) -> DataFrame:
         (F.col("avail0") - F.col("cum") + F.col("quantity")).alias("available"),
         F.lit(None).cast("string").alias("message"))
     tail = cum.filter(F.col("cum") > F.col("avail0"))
-    folded = ordered_fold(tail, KEY, ["request_seq"], _reserve_step, RESERVE_FOLD_SCHEMA)
+    # Units left at the first shortage of each key; at most the size of one request.
+    first = tail.groupBy(*KEY).agg(F.min_by(F.col("avail0") - F.col("cum") + F.col("quantity"),
+                                            F.col("request_seq")).alias("_r0"))
+    tail = tail.join(first, KEY, "inner")
+    small = (F.col("_r0") >= 0) & (F.col("_r0") <= F.lit(short_limit))
+    folded = (ordered_fold(tail.filter(~small), KEY, ["request_seq"], _reserve_step, RESERVE_FOLD_SCHEMA)
+              .unionByName(allocate_short_keys(tail.filter(small)).select(*RESERVE_FOLD_SCHEMA.fieldNames())))
     tail_out = (tail.select("request_seq", *KEY, "quantity").join(folded, "request_seq", "inner")
                 .select("request_seq", *KEY, "quantity", "ok",
                         F.when(~F.col("ok"), F.lit("JD001")).alias("sqlstate"), "remaining", "available",
