@@ -57,7 +57,8 @@ def _reserve_step(rec: dict, state: dict) -> dict:
     return {"request_seq": rec["request_seq"], "ok": False, "remaining": None, "available": left}
 
 
-def reserve_stock(shop: Shop, requests: DataFrame | None = None, short_limit: int = 256) -> DataFrame:
+def reserve_stock(shop: Shop, requests: DataFrame | None = None, short_limit: int = 256,
+                  slice_min_rows: int = 200_000) -> DataFrame:
     """Reserve units first come, first served, without partial fills.
 
     Checks in order: NULL argument or quantity below 1 (22023), unknown product then
@@ -66,7 +67,8 @@ def reserve_stock(shop: Shop, requests: DataFrame | None = None, short_limit: in
     key; while it stays within the available units every request is accepted (this prefix
     is computed in parallel slices). From the first shortage on, a rejection leaves units for
     later, smaller requests, so order matters: keys with at most ``short_limit`` units left
-    are replayed in parallel slices (``functions.shortage``), the others by an ordered fold.
+    and a tail of at least ``slice_min_rows`` requests are replayed in parallel slices
+    (``functions.shortage``), the others by an ordered fold.
     """
     reqs = (requests if requests is not None else requests_of(shop, "reserve")).select(
         "request_seq", "product_id", "warehouse_id", "quantity")
@@ -103,9 +105,12 @@ def reserve_stock(shop: Shop, requests: DataFrame | None = None, short_limit: in
     tail = cum.filter(F.col("cum") > F.col("avail0"))
     # Units left at the first shortage of each key; at most the size of one request.
     first = tail.groupBy(*KEY).agg(F.min_by(F.col("avail0") - F.col("cum") + F.col("quantity"),
-                                            F.col("request_seq")).alias("_r0"))
+                                            F.col("request_seq")).alias("_r0"),
+                                   F.count(F.lit(1)).alias("_rows"))
     tail = tail.join(first, KEY, "inner")
-    small = (F.col("_r0") >= 0) & (F.col("_r0") <= F.lit(short_limit))
+    # Slicing pays off only for keys whose tail is too long for one task.
+    small = ((F.col("_r0") >= 0) & (F.col("_r0") <= F.lit(short_limit))
+             & (F.col("_rows") >= F.lit(slice_min_rows)))
     folded = (ordered_fold(tail.filter(~small), KEY, ["request_seq"], _reserve_step, RESERVE_FOLD_SCHEMA)
               .unionByName(allocate_short_keys(tail.filter(small)).select(*RESERVE_FOLD_SCHEMA.fieldNames())))
     tail_out = (tail.select("request_seq", *KEY, "quantity").join(folded, "request_seq", "inner")

@@ -105,5 +105,5 @@ def test_both_shortage_paths_agree(spark):
     _, want, shop, _ = run(spark, stock, reqs)
     for limit in (0, 3, 1000):
         got = {r["request_seq"]: (r["ok"], r["sqlstate"], r["remaining"])
-               for r in C.reserve_stock(shop, short_limit=limit).collect()}
+               for r in C.reserve_stock(shop, short_limit=limit, slice_min_rows=0).collect()}
         assert got == want
