@@ -248,7 +248,8 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
 
-    return docs.withColumn(ids, encoded(utf8(text)))
+    # Else the optimiser would encode once for every later use of the ids.
+    return docs.withColumn(ids, encoded.asNondeterministic()(utf8(text)))
 
 
 def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, contamination, embeddings, simhash, url_rules
+from . import bpe, contamination, embeddings, language, simhash, toxicity, url_rules
 from .common import read_table
 
 
@@ -55,3 +55,22 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its likeliest language; a quarter of the documents is never learnt from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = language.in_fold("doc_id", 4, 2)
+    model = language.learn_languages(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    return language.with_language(docs.drop("lang"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the probability that it is toxic; a third of the documents is never learnt from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = language.in_fold("doc_id", 3, 1)
+    model = toxicity.learn_toxicity(docs.where(~held_out), read_table(spark, data_dir, "labels"))
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))

@@ -70,12 +70,11 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     blocks = max_bits + AGREEING_BLOCKS
     of_segment = [s * blocks // SEGMENTS for s in range(SEGMENTS)]
     masks = [_signed(sum(3 << (2 * s) for s in range(SEGMENTS) if of_segment[s] == b)) for b in range(blocks)]
-    # A cell: the blocks it fixes, all blocks up to its last one, and the counts in its blocks.
+    # A cell: the blocks it fixes, as bits, and the counts in them.
     cells = []
     for chosen in combinations(range(blocks), AGREEING_BLOCKS):
         kept = F.lit(_signed(sum(masks[b] for b in chosen)))
         cells.append(F.struct(F.lit(sum(1 << b for b in chosen)).alias("fixed"),
-                              F.lit((2 << chosen[-1]) - 1).alias("upto"),
                               F.col("counts").bitwiseAND(kept).alias("cell")))
     # Count of each two-bit segment, in place: 2 where both bits are set, 1 where one is.
     other = "shiftrightunsigned(fingerprint, 1)"
@@ -84,6 +83,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         "id", "fingerprint", "counts", F.inline(F.array(*cells)))
     diff = "(a.counts ^ b.counts)"
     agreeing = " + ".join(f"if({diff} & {m}L = 0, {1 << b}, 0)" for b, m in enumerate(masks))
+    others = f"(({agreeing}) & ~a.fixed)"
     manhattan = (f"bit_count({diff} & {LOW_BITS}L)"
                  f" + 2 * bit_count({diff} & ~shiftleft({diff}, 1) & {_signed(LOW_BITS << 1)}L)")
     return gridded.alias("a").join(
@@ -91,7 +91,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         F.expr(f"""a.fixed = b.fixed AND a.cell = b.cell AND a.fingerprint < b.fingerprint
                    AND {manhattan} <= {max_bits}
                    AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_bits}
-                   AND (({agreeing}) & a.upto) = a.fixed"""),  # true in the first cell the pair shares
+                   AND ({others} = 0 OR ({others} & -{others}) > a.fixed)"""),  # in the first cell they share only
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
