@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, contamination, embeddings, language, simhash, toxicity, url_rules
+from . import bpe, contamination, embeddings, language, personal_data, simhash, toxicity, url_rules
 from .common import read_table
 
 
@@ -74,3 +74,14 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.with_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the number of spans of each kind, a digest of the exact patterns' spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_data(docs, personal_data.learn_candidates(docs))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("personal_data", lambda s: s["base"])
+    number = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, personal_data.KINDS), F.sha2(written(base), 256).alias("base_sha256"),
+                        written(F.col("personal_data")).alias("spans"))
