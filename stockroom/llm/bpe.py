@@ -61,7 +61,8 @@ class Vocabulary:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.longest = max(map(len, self.ranks))
+        self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
+        self.longest = max(self.lengths.values())
         # Every ending of a token with its id, or -1 where it is no token itself.
         self.endings = {token[i:]: self.ranks.get(token[i:], -1) for token in self.ranks for i in range(len(token))}
         self._halves: dict[int, tuple[int, int] | None] = {}
@@ -184,11 +185,13 @@ class PrefixTokens:
             agreeing = agreeing + 1 if self.last[-1] == before else 0
 
     def ids(self) -> list[int]:
-        found, end = [], len(self.last)
+        found, end, last, lengths = [], len(self.last), self.last, self.vocabulary.lengths
         while end:
-            found.append(self.last[end - 1])
-            end -= len(self.vocabulary.tokens[found[-1]])
-        return found[::-1]
+            token = last[end - 1]
+            found.append(token)
+            end -= lengths[token]
+        found.reverse()
+        return found
 
 
 class EncodedText:
