@@ -65,6 +65,9 @@ class Vocabulary:
         self.longest = max(self.lengths.values())
         # Every ending of a token with its id, or -1 where it is no token itself.
         self.endings = {token[i:]: self.ranks.get(token[i:], -1) for token in self.ranks for i in range(len(token))}
+        sizes = np.array([self.lengths.get(i, 0) for i in range(max(self.tokens) + 1)])
+        table = np.frombuffer(b"".join(self.tokens[i] for i in sorted(self.tokens)), np.uint8)
+        self._table = table, np.cumsum(sizes) - sizes, sizes
         self._halves: dict[int, tuple[int, int] | None] = {}
         self.apart = _Pairs(self)
         self.pieces: dict[str, bytes] = {}  # ids of pieces met, as packed 32-bit integers
@@ -120,8 +123,12 @@ class Vocabulary:
                 self._prefixes.become(data)
             self.pieces[piece] = array("i", self._prefixes.ids() if whole is None else [whole]).tobytes()
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of the tokens in a row, gathered from one table of all tokens."""
+        table, starts, lengths = self._table
+        sizes = lengths[ids]
+        shifts = starts[ids] - np.cumsum(sizes) + sizes
+        return table[np.arange(sizes.sum()) + np.repeat(shifts, sizes)].tobytes()
 
 
 class _Pairs(dict):
@@ -261,6 +268,6 @@ def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: s
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
         decode = vocabulary(ranks).decode
-        return pa.array([None if one is None else decode(one) for one in lists.to_pylist()], pa.binary())
+        return pa.array([decode(one.values.to_numpy()) if one.is_valid else None for one in lists], pa.binary())
 
     return docs.withColumn(decoded, joined(ids))
