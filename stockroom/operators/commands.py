@@ -3,9 +3,10 @@
 A batch gives the same outcome as applying its requests one at a time in ``request_seq``
 order. Most of that order does not matter: checks against the catalogue are joins, and a
 stock key whose total demand fits its available units accepts every request. Only
-requests that compete for short stock are replayed in order, by an ordered fold over the
-smallest group that can interact: one stock key for reservations, one warehouse for
-orders, one order (or one warehouse when stock could break a rule) for status changes.
+requests that compete for short stock depend on it: reservations are settled level by level of
+the units left, orders and status changes by an ordered fold over the smallest group that can
+interact, one warehouse for orders, one order (or one warehouse when stock could break a rule)
+for status changes.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import types as T
 
 from ..functions.columns import ALLOWED_MOVES, MAX_MONEY, MONEY, STATUSES, line_value
 from ..functions.running import ordered_fold, running_sum
-from ..functions.shortage import allocate_short_keys
 from ..session import cut_lineage
 from ..sources.tables import Shop
 from .requests import parse_order_requests
@@ -41,24 +41,43 @@ def stock_available(shop: Shop) -> DataFrame:
 # Reservations
 # ---------------------------------------------------------------------------------------
 
-RESERVE_FOLD_SCHEMA = T.StructType([
-    T.StructField("request_seq", T.LongType()), T.StructField("ok", T.BooleanType()),
-    T.StructField("remaining", T.LongType()), T.StructField("available", T.LongType())])
-
+def _settle_short_keys(tail: DataFrame) -> DataFrame:
+    """Decide the requests from each key's first shortage on; ``left`` is what the key has left there.
 
-def _reserve_step(rec: dict, state: dict) -> dict:
-    if "left" not in state:
-        # Units left after the accepted prefix that precedes the first shortage.
-        state["left"] = int(rec["avail0"]) - (int(rec["cum"]) - int(rec["quantity"]))
-    left, q = state["left"], int(rec["quantity"])
-    if q <= left:
-        state["left"] = left - q
-        return {"request_seq": rec["request_seq"], "ok": True, "remaining": left - q, "available": left}
-    return {"request_seq": rec["request_seq"], "ok": False, "remaining": None, "available": left}
+    Works down through powers of two. While a key has at least 2^k and less than 2^(k+1) units left,
+    every request below 2^k fits, one of 2^(k+1) or more doesn't, and the level ends with the first
+    request that takes the key below 2^k units: a small one by the running sum, or a larger one that
+    still fits. So a level is one running sum and one minimum per key, and a key needs at most one
+    level for each bit of its stock, whatever the number of its requests.
+    """
+    columns = ["request_seq", *KEY, "quantity", "ok", "remaining", "available"]
+    pending = cut_lineage(tail.select("request_seq", *KEY, "quantity", "left"))
+    settled = []
+    while (most := pending.agg(F.max("left")).first()[0]) and most > 0:
+        low = 1 << (most.bit_length() - 1)
+        small = F.col("quantity") < low
+        rows = running_sum(pending.filter(F.col("left") >= low).withColumn("taken", F.when(small, F.col("quantity")).otherwise(0)),
+                           KEY, "request_seq", "taken", "sum")
+        rows = rows.withColumn("available", F.col("left") - F.col("sum") + F.col("taken"))
+        after = F.col("available") - F.col("quantity")
+        ends = rows.filter((after >= 0) & (after < low)).groupBy(*KEY).agg(
+            F.min(F.struct(F.col("request_seq").alias("seq"), after.alias("then"))).alias("end"))
+        rows = cut_lineage(rows.join(ends, KEY, "left").select(
+            "request_seq", *KEY, "quantity", "available", F.col("end.seq").alias("seq"), F.col("end.then").alias("then")))
+        now = F.col("seq").isNull() | (F.col("request_seq") <= F.col("seq"))
+        ok = small | F.coalesce(F.col("request_seq") == F.col("seq"), F.lit(False))
+        settled.append(rows.filter(now).withColumn("ok", ok)
+                       .withColumn("remaining", F.when(F.col("ok"), after)).select(columns))
+        pending = (pending.filter(F.col("left") < low).unionByName(
+            rows.filter(~now).select("request_seq", *KEY, "quantity", F.col("then").alias("left"))))
+    out = pending.select("request_seq", *KEY, "quantity", F.lit(False).alias("ok"),
+                         F.lit(None).cast("long").alias("remaining"), F.col("left").alias("available"))
+    for part in settled:
+        out = out.unionByName(part)
+    return out
 
 
-def reserve_stock(shop: Shop, requests: DataFrame | None = None, short_limit: int = 256,
-                  slice_min_rows: int = 200_000) -> DataFrame:
+def reserve_stock(shop: Shop, requests: DataFrame | None = None) -> DataFrame:
     """Reserve units first come, first served, without partial fills.
 
     Checks in order: NULL argument or quantity below 1 (22023), unknown product then
@@ -66,9 +85,8 @@ def reserve_stock(shop: Shop, requests: DataFrame | None = None, short_limit: in
     Requests that pass the catalogue checks get a running sum of requested units per stock
     key; while it stays within the available units every request is accepted (this prefix
     is computed in parallel slices). From the first shortage on, a rejection leaves units for
-    later, smaller requests, so order matters: keys with at most ``short_limit`` units left
-    and a tail of at least ``slice_min_rows`` requests are replayed in parallel slices
-    (``functions.shortage``), the others by an ordered fold.
+    later, smaller requests; those are settled level by level of the units left, for all keys
+    at once.
     """
     reqs = (requests if requests is not None else requests_of(shop, "reserve")).select(
         "request_seq", "product_id", "warehouse_id", "quantity")
@@ -103,17 +121,10 @@ def reserve_stock(shop: Shop, requests: DataFrame | None = None, short_limit: in
         (F.col("avail0") - F.col("cum") + F.col("quantity")).alias("available"),
         F.lit(None).cast("string").alias("message"))
     tail = cum.filter(F.col("cum") > F.col("avail0"))
-    # Units left at the first shortage of each key; at most the size of one request.
+    # Units left at the first shortage of each key; less than one request asks for.
     first = tail.groupBy(*KEY).agg(F.min_by(F.col("avail0") - F.col("cum") + F.col("quantity"),
-                                            F.col("request_seq")).alias("_r0"),
-                                   F.count(F.lit(1)).alias("_rows"))
-    tail = tail.join(first, KEY, "inner")
-    # Slicing pays off only for keys whose tail is too long for one task.
-    small = ((F.col("_r0") >= 0) & (F.col("_r0") <= F.lit(short_limit))
-             & (F.col("_rows") >= F.lit(slice_min_rows)))
-    folded = (ordered_fold(tail.filter(~small), KEY, ["request_seq"], _reserve_step, RESERVE_FOLD_SCHEMA)
-              .unionByName(allocate_short_keys(tail.filter(small)).select(*RESERVE_FOLD_SCHEMA.fieldNames())))
-    tail_out = (tail.select("request_seq", *KEY, "quantity").join(folded, "request_seq", "inner")
+                                            F.col("request_seq")).alias("left"))
+    tail_out = (_settle_short_keys(tail.join(first, KEY, "inner"))
                 .select("request_seq", *KEY, "quantity", "ok",
                         F.when(~F.col("ok"), F.lit("JD001")).alias("sqlstate"), "remaining", "available",
                         F.when(~F.col("ok"), F.format_string(

@@ -143,7 +143,8 @@ def check_unique(shop: Shop) -> DataFrame:
             text = F.concat(*[x for e in exprs for x in (e.cast("string"), F.lit(","))][:-1]) \
                 if len(exprs) > 1 else exprs[0].cast("string")
             entries.append(F.struct(F.lit(name).alias("c"), text.alias("k")))
-        e = shop.clean(table).select(F.explode(F.array(*entries)).alias("e"))
+        # Whole rows are compared: dropping copies by a key would hide that the key repeats.
+        e = shop[table].distinct().select(F.explode(F.array(*entries)).alias("e"))
         parts.append(e.select(F.lit(table).alias("table_name"), F.col("e.c").alias("constraint_name"),
                               F.col("e.k").alias("key_value")).filter(F.col("key_value").isNotNull()))
     counts = _union(parts).groupBy("table_name", "constraint_name", "key_value").agg(
@@ -402,25 +403,27 @@ def guarded_insert(shop: Shop, table: str, rows: DataFrame, order_by: list[str])
          .withColumn("constraint_name", F.coalesce("_nn", "_rr"))
          .withColumn("sqlstate", F.when(F.col("_nn").isNotNull(), "23502").when(F.col("_rr").isNotNull(), "23514"))
          .drop("_nn", "_rr"))
+    # Rows without a parent are rejected whatever their keys, so they must not hold one.
+    orphan = F.lit(None).cast("string")
+    for child, name, col, parent in FOREIGN_KEYS:
+        if child == table:
+            ids = shop[parent].select(F.col(col).alias(f"_ref_{col}")).filter(F.col(f"_ref_{col}").isNotNull()).distinct()
+            c = c.join(ids, c[col] == ids[f"_ref_{col}"], "left")
+            orphan = F.coalesce(orphan, F.when(F.col(col).isNotNull() & F.col(f"_ref_{col}").isNull(), F.lit(name)))
+    c = c.withColumn("_orphan", orphan).drop(*[f"_ref_{col}" for child, _, col, _ in FOREIGN_KEYS if child == table])
     for t, name, exprs in unique_keys():
         if t != table:
             continue
         key = F.concat_ws("\u0001", *[e.cast("string") for e in exprs])
         taken = shop.clean(table).select(key.alias("_k")).distinct().withColumn("_taken", F.lit(True))
         c = c.withColumn("_k", F.when(F.col("sqlstate").isNull(), key)).join(taken, "_k", "left")
-        w = Window.partitionBy("_k").orderBy(*order_by)
-        c = c.withColumn("_first", F.when(F.col("_k").isNotNull(), F.row_number().over(w)))
-        clash = F.col("sqlstate").isNull() & F.col("_k").isNotNull() & (F.col("_taken").isNotNull() | (F.col("_first") > 1))
+        w = Window.partitionBy("_k").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        c = c.withColumn("_held", F.count(F.when(F.col("_orphan").isNull(), 1)).over(w) > 0)
+        clash = F.col("_k").isNotNull() & (F.col("_taken").isNotNull() | F.col("_held"))
         c = (c.withColumn("constraint_name", F.when(clash, F.lit(name)).otherwise(F.col("constraint_name")))
              .withColumn("sqlstate", F.when(clash, F.lit("23505")).otherwise(F.col("sqlstate")))
-             .drop("_k", "_taken", "_first"))
-    for child, name, col, parent in FOREIGN_KEYS:
-        if child != table:
-            continue
-        ids = shop[parent].select(F.col(col).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-        c = c.join(ids.withColumn("_has", F.lit(True)), c[col] == ids["_ref"], "left")
-        missing = F.col("sqlstate").isNull() & F.col(col).isNotNull() & F.col("_has").isNull()
-        c = (c.withColumn("constraint_name", F.when(missing, F.lit(name)).otherwise(F.col("constraint_name")))
-             .withColumn("sqlstate", F.when(missing, F.lit("23503")).otherwise(F.col("sqlstate")))
-             .drop("_ref", "_has"))
+             .drop("_k", "_taken", "_held"))
+    missing = F.col("sqlstate").isNull() & F.col("_orphan").isNotNull()
+    c = (c.withColumn("constraint_name", F.when(missing, F.col("_orphan")).otherwise(F.col("constraint_name")))
+         .withColumn("sqlstate", F.when(missing, F.lit("23503")).otherwise(F.col("sqlstate"))).drop("_orphan"))
     return c.withColumn("accepted", F.col("sqlstate").isNull())

@@ -463,12 +463,15 @@ def cancellation_rates(shop: Shop) -> DataFrame:
     return per.withColumn("rate", F.col("cancelled").cast("double") / F.col("orders"))
 
 
-def approx_distinct_buyers(shop: Shop, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per product over sold orders (HyperLogLog++, partial aggregates)."""
+def approx_distinct_buyers(shop: Shop, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct customers per product over sold orders (mergeable HyperLogLog sketches).
+
+    Sketches of 2^14 buckets have a standard error of 0.8 %; small sets are counted exactly.
+    """
     orders = shop["purchase_orders"].filter(is_sold(F.col("status"))).select("order_id", "customer_id")
     lines = shop["order_lines"].select("order_id", "product_id").join(orders, "order_id", "inner")
     return (lines.groupBy("product_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_buckets)).cast("double").alias("buyers")))
 
 
 def approx_order_value_quantiles(shop: Shop, accuracy: int = 10_000) -> DataFrame:

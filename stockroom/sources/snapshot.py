@@ -1,26 +1,27 @@
 """Versioned snapshots of the shop tables and JSON document sinks.
 
-A snapshot folder holds one sub-folder per version (``v=<sortable id>``). A version is
-written completely, then a ``_COMPLETE`` marker is written last; readers take the newest
-version that has the marker, so they see either the old tables or the complete new ones.
-Versions are never overwritten, so a reader is never disturbed by a writer.
+A snapshot folder holds one sub-folder per version (``v=<sortable id>``). Each attempt to write a
+version uses a folder of its own, and a ``_COMPLETE`` marker that lists every table's parts is
+written last. Readers take the newest version with a marker, so they see either the old tables or
+the complete new ones, and an attempt that broke off is simply never listed.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import list_dirs, path_exists, read_marker, write_marker
+from ..session import list_dirs, path_exists, read_marker, shared_dir, write_marker
 from .schemas import READ_SCHEMAS, SHOP_TABLES
-from .tables import Shop
+from .tables import Shop, table_path
 
 MARKER = "_COMPLETE"
-BASE = "_BASE"
-ADDED = ".added.parquet"
+# A table that grew by more parts than this gets its added parts merged into one.
+MOST_PARTS = 50
 
 # Physical layouts: how orders, lines and history are clustered in their files, so that
 # Parquet min/max statistics let range and key lookups skip row groups. Order ids grow with
@@ -35,6 +36,11 @@ LAYOUTS = {
 }
 
 
+def published_root(spark: SparkSession) -> str:
+    """Where the shop's current version is published; ``latest_version`` of it is what other jobs read."""
+    return f"{shared_dir(spark)}/published"
+
+
 def new_version_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
@@ -67,20 +73,33 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     folder or an earlier version), so a batch never rewrites the large tables it extends.
     The completion marker is written last.
     """
+    if appends and base is None:
+        raise ValueError("appended rows need the base they extend")
     path = f"{root.rstrip('/')}/v={version or new_version_id()}"
+    attempt = f"{path}/{uuid.uuid4().hex}"
     order = LAYOUTS[layout]
+    parts = table_parts(spark, base) if base is not None else {}
     for name, df in tables.items():
-        write_table(df, f"{path}/{name}.parquet", order.get(name))
+        write_table(df, f"{attempt}/{name}.parquet", order.get(name))
+        parts[name] = [f"{attempt}/{name}.parquet"]
     for name, df in (appends or {}).items():
-        write_table(df, f"{path}/{name}{ADDED}", order.get(name))
-    if appends and base is None:
-        raise ValueError("appended rows need the base they extend")
-    if base is not None:
-        write_marker(spark, f"{path}/{BASE}", base)
-    write_marker(spark, f"{path}/{MARKER}", ",".join(sorted(tables) + sorted(appends or {})))
+        write_table(df, f"{attempt}/{name}.parquet", order.get(name))
+        parts[name] = [*parts.get(name, []), f"{attempt}/{name}.parquet"]
+        if len(parts[name]) > MOST_PARTS:
+            merged = f"{attempt}/{name}.merged.parquet"
+            write_table(spark.read.schema(READ_SCHEMAS[name]).parquet(*parts[name][1:]), merged, order.get(name))
+            parts[name] = [parts[name][0], merged]
+    write_marker(spark, f"{path}/{MARKER}", json.dumps(parts, sort_keys=True))
     return path
 
 
+def table_parts(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The Parquet folders of each table of a version, or of a plain data folder."""
+    if path_exists(spark, f"{path}/{MARKER}"):
+        return json.loads(read_marker(spark, f"{path}/{MARKER}"))
+    return {name: [table_path(path, name)] for name in READ_SCHEMAS if path_exists(spark, table_path(path, name))}
+
+
 def write_snapshot(shop: Shop, root: str, layout: str = "created_at",
                    tables: tuple[str, ...] = SHOP_TABLES) -> tuple[str, DataFrame]:
     """Write the shop tables, exact copies dropped, as a new version; report rows written.
@@ -90,36 +109,18 @@ def write_snapshot(shop: Shop, root: str, layout: str = "created_at",
     spark = shop.spark
     frames = {name: shop.clean(name) for name in tables}
     path = write_version(spark, root, frames, layout)
-    counts = None
+    written, counts = read_version(spark, path), None
     for name in tables:
-        c = (spark.read.schema(READ_SCHEMAS[name]).parquet(f"{path}/{name}.parquet")
-             .agg(F.count(F.lit(1)).alias("rows_written"))
+        c = (written[name].agg(F.count(F.lit(1)).alias("rows_written"))
              .select(F.lit(name).alias("table_name"), "rows_written"))
         counts = c if counts is None else counts.unionByName(c)
     return path, counts
 
 
 def read_version(spark: SparkSession, path: str) -> Shop:
-    """The tables of a version: whole tables from it, grown tables as base rows plus added rows."""
-    frames: dict[str, DataFrame] = {}
-    base = read_marker(spark, f"{path}/{BASE}") if path_exists(spark, f"{path}/{BASE}") else None
-    base_shop = None
-    if base is not None:
-        base_shop = read_version(spark, base) if path_exists(spark, f"{base}/{MARKER}") else Shop(spark, base)
-    for name in READ_SCHEMAS:
-        whole = f"{path}/{name}.parquet"
-        added = f"{path}/{name}{ADDED}"
-        if path_exists(spark, whole):
-            frames[name] = spark.read.schema(READ_SCHEMAS[name]).parquet(whole)
-        elif base_shop is not None:
-            try:
-                frames[name] = base_shop[name]
-            except KeyError:
-                pass
-            if path_exists(spark, added):
-                extra = spark.read.schema(READ_SCHEMAS[name]).parquet(added)
-                frames[name] = frames[name].unionByName(extra) if name in frames else extra
-    return Shop(spark, None, frames)
+    """The tables of a version, each one scan over all its parts."""
+    return Shop(spark, None, {name: spark.read.schema(READ_SCHEMAS[name]).parquet(*parts)
+                              for name, parts in table_parts(spark, path).items()})
 
 
 def write_documents(df: DataFrame, path: str, column: str = "document") -> None:

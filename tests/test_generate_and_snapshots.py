@@ -50,3 +50,38 @@ def test_assign_ids_dense_and_ordered(spark):
     out = assign_ids(df, ["k"], 500, "new_id", partitions=7).collect()
     pairs = sorted((r["k"], r["new_id"]) for r in out)
     assert [p[1] for p in pairs] == list(range(501, 1501))
+
+
+def test_a_broken_off_attempt_does_not_stop_the_next_one(spark, tmp_path):
+    stock = catalog(2)["depots"]
+    root = f"{tmp_path}/shop"
+    shop = make_shop(spark, depots=stock)
+    shop["depots"].write.parquet(f"{root}/v=1/half/depots.parquet")  # a crash left tables but no marker
+    assert latest_version(spark, root) is None
+    path = write_version(spark, root, {"depots": shop["depots"]}, version="1")
+    assert latest_version(spark, root) == path
+    assert read_version(spark, path)["depots"].count() == len(stock)
+
+
+def test_many_appended_versions_read_as_one_table(spark, tmp_path, monkeypatch):
+    from stockroom.sources import snapshot
+
+    monkeypatch.setattr(snapshot, "MOST_PARTS", 4)
+    depots = make_shop(spark, depots=catalog(2)["depots"])["depots"]
+    path = write_version(spark, f"{tmp_path}/shop", {"depots": depots.limit(1)}, version="00")
+    for i in range(1, 12):
+        path = write_version(spark, f"{tmp_path}/shop", {}, version=f"{i:02d}", appends={"depots": depots.limit(1)}, base=path)
+    assert read_version(spark, path)["depots"].count() == 12
+    assert len(snapshot.table_parts(spark, path)["depots"]) <= 4
+
+
+def test_published_version_replaces_the_one_before(spark, data_root):
+    from stockroom.plans import loads
+    from stockroom.sources.snapshot import published_root
+
+    loads.write_snapshot(spark, f"{data_root}/sf0.001").collect()
+    first = latest_version(spark, published_root(spark))
+    rows = {r.table_name: r.rows_written for r in loads.write_snapshot_by_customer(spark, f"{data_root}/sf0.001").collect()}
+    second = latest_version(spark, published_root(spark))
+    assert second > first
+    assert read_version(spark, second)["purchase_orders"].count() == rows["purchase_orders"]

@@ -33,11 +33,11 @@ def test_best_sellers_count_only_sold_orders_and_the_day_bounds(spark):
                             order(3, "shipped", at(2025, 3, 2)), order(4, "delivered", at(2025, 3, 2)),
                             order(5, "cancelled", at(2025, 3, 2)), order(6, "paid", at(2025, 2, 28, 23, 59, 59)),
                             order(7, "paid", at(2025, 3, 31, 23, 59, 59)), order(8, "paid", at(2025, 4, 1))]
-    t["order_lines"] = [line(i, i, 1, q, 1) for i, q in zip(range(1, 9), [1, 10, 100, 1000, 10000, 5, 7, 9])]
-    t["order_lines"].append(line(2, 2, 1, 10, 1))  # an exact repeated row counts once
+    t["order_lines"] = [line(i, i, 1, q, 1) for i, q in zip(range(1, 9), [3, 20, 400, 6000, 50000, 8, 2, 9])]
+    t["order_lines"].append(line(2, 2, 1, 20, 1))  # an exact repeated row counts once
     shop = make_shop(spark, **t)
     rows = R.best_selling_products(shop, "2025-03-01", "2025-03-31", 10).collect()
-    assert [(r["product_id"], r["units_sold"]) for r in rows] == [(1, 1117)]
+    assert [(r["product_id"], r["units_sold"]) for r in rows] == [(1, 6422)]
 
 
 def test_best_sellers_order_by_units_then_revenue_then_id(spark):
@@ -65,10 +65,10 @@ def test_customer_orders_units_and_ties(spark):
 def test_inventory_summary_counts_rows_holding_zero(spark):
     t = catalog(2)
     t["stock_levels"] = [{"product_id": 1, "warehouse_id": w, "quantity_on_hand": oh, "quantity_reserved": r}
-                         for w, (oh, r) in zip((1, 2, 3), [(10, 2), (5, 5), (0, 0)])]
+                         for w, (oh, r) in zip((1, 2, 3), [(14, 3), (6, 6), (0, 0)])]
     rows = {r["product_id"]: r for r in R.product_inventory_summary(make_shop(spark, **t)).collect()}
     assert (rows[1]["warehouse_count"], rows[1]["quantity_on_hand"], rows[1]["quantity_reserved"],
-            rows[1]["quantity_available"]) == (3, 15, 7, 8)
+            rows[1]["quantity_available"]) == (3, 20, 9, 11)
     assert rows[2]["warehouse_count"] == 0 and rows[2]["quantity_available"] == 0
     by_sku = R.inventory_summary_by_sku(make_shop(spark, **t), "OUTD-000001").collect()
     assert [r.asDict() for r in by_sku] == [rows[1].asDict()]
@@ -78,8 +78,8 @@ def test_row_rules_fire_on_planted_faults(spark):
     # Made-up rows with deliberately broken values.
     t = catalog(2)
     t["shoppers"] = [{"customer_id": i, "email": e, "first_name": "A", "last_name": "B", "created_at": at(2025, 1, 1)}
-                     for i, e in enumerate(["not-an-email", "missing@tld", "two@@example.com",
-                                            "space in@example.com", "ok@example.com"], start=1)]
+                     for i, e in enumerate(["plainword", "nodot@host", "a@b@shop.org",
+                                            "tab\there@shop.org", "fine@shop.org"], start=1)]
     t["catalog_products"][0]["sku"] = "lower-case"
     t["depots"][0]["country_code"] = "FIN"
     t["depots"][1]["code"] = "WH02\n"
@@ -127,3 +127,42 @@ def test_guarded_insert_of_order_lines(spark):
     assert got == {2: (None, None), 1: ("23505", "order_items_pkey"), 3: ("23505", "order_items_order_product_key"),
                    4: ("23514", "order_items_quantity_positive"), 5: ("23502", "order_id"),
                    6: ("23503", "order_items_order_id_fkey"), 7: ("23505", "order_items_order_product_key")}
+
+
+def test_estimated_buyers_lie_within_five_percent(spark, data_root):
+    from pyspark.sql import functions as F
+    from stockroom.sources.tables import load_shop
+
+    shop = load_shop(spark, f"{data_root}/sf0.01")
+    exact = (shop["order_lines"].join(shop["purchase_orders"].where("status IN ('paid', 'shipped', 'delivered')"), "order_id")
+             .groupBy("product_id").agg(F.count_distinct("customer_id").alias("n")))
+    both = R.approx_distinct_buyers(shop).join(exact, "product_id", "full")
+    assert both.where("buyers IS NULL OR n IS NULL OR abs(buyers - n) > 0.05 * n").count() == 0
+
+
+def test_unique_check_finds_repeated_line_ids(spark):
+    from stockroom.operators import integrity
+
+    t = catalog(2)
+    t["order_lines"] = [line(1, 1, 1, 2, 1), line(1, 2, 1, 2, 1), line(3, 3, 1, 2, 1), line(3, 3, 1, 2, 1)]
+    found = [(r["constraint_name"], r["key_value"], r["rows"]) for r in integrity.check_unique(make_shop(spark, **t)).collect()]
+    assert found == [("order_items_pkey", "1", 2)]
+
+
+def test_rejected_candidate_holds_no_key(spark):
+    from stockroom.operators import integrity
+
+    t = catalog(2)
+    t["purchase_orders"] = [order(1, "paid", at(2025, 3, 2))]
+    t["order_lines"] = [line(9, 1, 2, 1, 1)]
+    shop = make_shop(spark, **t)
+    rows = make_shop(spark, order_lines=[line(5, 77, 1, 1, 1), line(5, 1, 1, 1, 1)])["order_lines"]
+    got = {r["order_id"]: (r["accepted"], r["sqlstate"])
+           for r in integrity.guarded_insert(shop, "order_lines", rows, ["order_item_id", F_desc("order_id")]).collect()}
+    assert got == {77: (False, "23503"), 1: (True, None)}
+
+
+def F_desc(column):
+    from pyspark.sql import functions as F
+
+    return F.col(column).desc()

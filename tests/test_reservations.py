@@ -79,31 +79,10 @@ def test_random_logs_match_serial_model(spark):
         assert got == want
 
 
-def test_short_keys_replayed_in_slices_equal_the_fold(spark):
-    from stockroom.functions.shortage import allocate_short_keys
-
-    rnd = random.Random(23)
-    rows, want = [], {}
-    for key, r0 in (((1, 1), 7), ((2, 1), 0), ((3, 2), 30)):
-        left = r0
-        for seq in range(key[0] * 1000, key[0] * 1000 + 60):
-            q = rnd.choice([1, 1, 2, 3, 5, 8])
-            rows.append((seq, key[0], key[1], q, r0))
-            want[seq] = (True, left - q, left) if q <= left else (False, None, left)
-            if q <= left:
-                left -= q
-    tail = spark.createDataFrame(rows, "request_seq long, product_id long, warehouse_id long, quantity int, _r0 long")
-    got = {r["request_seq"]: (r["ok"], r["remaining"], r["available"])
-           for r in allocate_short_keys(tail, width=7).collect()}
-    assert got == want
-
-
-def test_both_shortage_paths_agree(spark):
+def test_hot_key_with_many_units_left_at_its_first_shortage(spark):
     rnd = random.Random(29)
-    stock = {(p, w): (rnd.randint(0, 30), rnd.randint(0, 5)) for p in range(1, 5) for w in (1, 2)}
-    reqs = [(s, rnd.choice([1, 2, 3, 4]), rnd.choice([1, 2]), rnd.choice([1, 2, 3, 7])) for s in range(1, 200)]
-    _, want, shop, _ = run(spark, stock, reqs)
-    for limit in (0, 3, 1000):
-        got = {r["request_seq"]: (r["ok"], r["sqlstate"], r["remaining"])
-               for r in C.reserve_stock(shop, short_limit=limit, slice_min_rows=0).collect()}
-        assert got == want
+    stock = {(1, 1): (5000, 100), (2, 1): (1023, 0), (3, 2): (64, 0), (4, 1): (0, 0)}
+    reqs = [(s, rnd.choice([1, 1, 1, 2, 3, 4]), rnd.choice([1, 1, 1, 2]), int(2 ** rnd.uniform(0, 11.5))) for s in range(1, 900)]
+    reqs.append((0, 1, 1, 4000))
+    got, want, _, _ = run(spark, stock, reqs)
+    assert got == want
