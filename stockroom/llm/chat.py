@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 TURN, END = "<|turn|>", "<|end|>"
 # Start of this template's own marks, and control strings of other widespread templates.
 CONTROL_STRINGS = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
+# Turns are numbered in slices of this many turn numbers.
+SLICE_TURNS = 1024
 ESCAPES = {"<": "%3C", "[": "%5B", "\n": "%0A"}
 
 
@@ -52,13 +54,23 @@ def format_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
     """
     if not 0 <= history <= budget or not budget:
         raise ValueError("history must lie between 0 and budget, and budget must be positive")
-    in_order = Window.partitionBy("conv").orderBy("turn", "role", "text")
+    # A conversation may hold a third of all turns, so places and token counts run within slices
+    # of it; what earlier slices add comes from one row per slice.
+    sliced = turns.select(
+        F.struct(F.col(conv_id).alias("conv"), F.floor(F.col(turn) / SLICE_TURNS).alias("slice")).alias("part"),
+        F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"),
+        F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("tokens", token_estimate(F.col("text")))
+    earlier = Window.partitionBy("part.conv").orderBy("part.slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy("part").agg(F.count("*").alias("n"), F.sum("tokens").alias("t")).select(
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("places_before"),
+        F.coalesce(F.sum("t").over(earlier), F.lit(0)).alias("tokens_before"))
+    in_order = Window.partitionBy("part").orderBy("turn", "role", "text")
     placed = (
-        turns.select(F.col(conv_id).alias("conv"), F.col(turn).alias("turn"),
-                     F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-        .withColumn("tokens", token_estimate(F.col("text")))
-        .withColumns({"place": F.row_number().over(in_order),
-                      "stop": F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))})
+        sliced.withColumns({"place": F.row_number().over(in_order),
+                            "stop": F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))})
+        .join(offsets, "part")
+        .withColumns({"conv": F.col("part.conv"), "place": F.expr("place + places_before"),
+                      "stop": F.expr("stop + tokens_before")})
         .withColumn("start", F.expr("stop - tokens"))
         .withColumn("stretch", F.expr(f"greatest(stop - 1, start) div {budget}"))
         # Even windows hold the turn that crosses into a stretch, odd ones the turns within it.
