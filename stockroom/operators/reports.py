@@ -439,18 +439,34 @@ def stock_value_by_warehouse(shop: Shop) -> DataFrame:
 
 
 def fulfilment_lead_times(shop: Shop) -> DataFrame:
-    """Median and max hours from creation to shipment per warehouse and creation month."""
+    """Median and max hours from creation to shipment per warehouse and creation month.
+
+    The median is exact without sorting whole months: orders are counted per full hour, and only
+    the hours that hold the middle orders are ranked.
+    """
     h = shop["status_history"]
     per = h.groupBy("order_id").agg(
         F.min(F.when(F.col("old_status").isNull(), F.col("changed_at"))).alias("created"),
         F.min(F.when(F.col("new_status") == "shipped", F.col("changed_at"))).alias("shipped"))
     per = per.filter(F.col("created").isNotNull() & F.col("shipped").isNotNull())
-    orders = shop["purchase_orders"].select("order_id", "warehouse_id", "created_at")
+    orders = shop["purchase_orders"].select("order_id", "warehouse_id", month_start("created_at").alias("month"))
     hours = (F.unix_micros("shipped") - F.unix_micros("created")).cast("double") / F.lit(3_600_000_000.0)
-    j = orders.join(per, "order_id", "inner").withColumn("hours", hours)
-    return (j.groupBy("warehouse_id", month_start("created_at").alias("month"))
-            .agg(F.count(F.lit(1)).alias("orders"), F.median("hours").cast("double").alias("median_hours"),
-                 F.max("hours").alias("max_hours")))
+    group = F.struct("warehouse_id", "month").alias("grp")
+    j = orders.join(per, "order_id", "inner").select(group, hours.alias("hours"), F.floor(hours).alias("hour"))
+    # Equal waits are counted, not listed.
+    waits = j.groupBy("grp", "hour", "hours").agg(F.count(F.lit(1)).alias("n"))
+    per_hour = waits.groupBy("grp", "hour").agg(F.sum("n").alias("n"), F.max("hours").alias("longest"))
+    upto = Window.partitionBy("grp").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    placed = per_hour.select("grp", "hour", (F.sum("n").over(upto) - F.col("n")).alias("before"), "n",
+                             F.sum("n").over(Window.partitionBy("grp")).alias("orders"),
+                             F.max("longest").over(Window.partitionBy("grp")).alias("max_hours"))
+    low, high = "(orders + 1) div 2", "orders div 2 + 1"
+    middle = placed.filter(f"before < {high} AND before + n >= {low}").drop("n")
+    within = Window.partitionBy("grp", "hour").orderBy("hours").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = waits.join(middle, ["grp", "hour"]).withColumn("last", F.col("before") + F.sum("n").over(within))
+    holds = lambda rank: F.max(F.expr(f"if(last - n < {rank} AND last >= {rank}, hours, null)"))
+    return (ranked.groupBy("grp", "orders", "max_hours").agg(((holds(low) + holds(high)) / 2).alias("median_hours"))
+            .select("grp.warehouse_id", "grp.month", "orders", "median_hours", "max_hours"))
 
 
 def cancellation_rates(shop: Shop) -> DataFrame:
