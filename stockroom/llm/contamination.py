@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,27 +44,37 @@ def _document_frequencies(docs: DataFrame, text: str, vocabulary: frozenset[byte
     return {bytes(r.word): r.n for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 
-def _index(items: list[tuple[str, list[bytes]]], window: int, frequency: dict[bytes, int]) -> dict[bytes, list]:
-    """Windows filed under their rarest word: (offset of that word, window, item id)."""
-    index = defaultdict(list)
+@dataclass
+class WindowIndex:
+    """Where windows lie around their rarest word, and which items hold each window.
+
+    A word has at most one place per offset and window length, however many windows share it.
+    """
+    places: dict[bytes, set[tuple[int, int]]]  # rarest word: its offset in a window, the window's length
+    holders: dict[tuple[bytes, ...], set[str]]
+
+
+def _index(items: list[tuple[str, list[bytes]]], window: int, frequency: dict[bytes, int]) -> WindowIndex:
+    places, holders = defaultdict(set), defaultdict(set)
     for item, words in items:
         for start in range(max(1, len(words) - window + 1)):
-            part = words[start:start + window]
+            part = tuple(words[start:start + window])
             rarest = min(range(len(part)), key=lambda i: (frequency.get(part[i], 0), part[i]))
             if frequency.get(part[rarest], 0):
-                index[part[rarest]].append((rarest, part, item))
-    return dict(index)
+                places[part[rarest]].add((rarest, len(part)))
+                holders[part].add(item)
+    return WindowIndex(dict(places), dict(holders))
 
 
-def occurrences(words: list[bytes], index: dict[bytes, list]) -> list[dict]:
+def occurrences(words: list[bytes], index: WindowIndex) -> list[dict]:
     """Spans (item_id, start, end) of ``words`` that windows of the index cover, merged per item."""
     covered = defaultdict(list)
     for at, word in enumerate(words):
-        if word in index:
-            for offset, part, item in index[word]:
-                start = at - offset
-                if start >= 0 and start + len(part) <= len(words) and words[start:start + len(part)] == part:
-                    covered[item].append((start, start + len(part)))
+        for offset, length in index.places.get(word, ()):
+            start, end = at - offset, at - offset + length
+            if start >= 0 and end <= len(words):
+                for item in index.holders.get(tuple(words[start:end]), ()):
+                    covered[item].append((start, end))
     spans = []
     for item, found in covered.items():
         upto = -1
@@ -74,7 +85,7 @@ def occurrences(words: list[bytes], index: dict[bytes, list]) -> list[dict]:
     return spans
 
 
-def _scan(index: dict[bytes, list]):
+def _scan(index: WindowIndex):
     """Column function from a text to its number of words and its spans."""
     span = pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     kind = pa.struct([("n_words", pa.int32()), ("spans", pa.list_(span))])
