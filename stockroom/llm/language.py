@@ -120,12 +120,13 @@ def _document_frequencies(rows: DataFrame) -> np.ndarray:
 def learn_languages(rows: DataFrame) -> LanguageModel:
     """Fit a model on rows (text, lang); those without text or language are left out. No rows give a model without languages."""
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r.lang: r for r in rows.groupBy("lang").agg(
+        F.count("*").alias("n"), F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     languages = sorted(sizes)
     model = LanguageModel(languages, np.ones(FEATURES), np.zeros((FEATURES, len(languages))), np.zeros(len(languages)))
     if not languages:
         return model
-    model.idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(rows))) + 1
+    model.idf = np.log((1 + sum(r.n for r in sizes.values())) / (1 + _document_frequencies(rows))) + 1
 
     @F.arrow_udf("struct<features: binary, counts: binary>")
     def counted(texts: pa.Array) -> pa.Array:
@@ -133,11 +134,13 @@ def learn_languages(rows: DataFrame) -> LanguageModel:
         return pa.array([{"features": f.astype(np.int32).tobytes(), "counts": c.astype(np.int32).tobytes()} for f, c in found],
                         pa.struct([("features", pa.binary()), ("counts", pa.binary())]))
 
-    # A hash of the text draws the sample, about SAMPLED_ROWS of each language; all copies of a text go together.
-    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, SAMPLED_ROWS / sizes[lang])])[F.col("lang")]
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    # A hash of the text draws about SAMPLED_ROWS different texts of each language, and orders them: copies count
+    # once however many there are, and the same rows always give the same model.
+    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, SAMPLED_ROWS / max(1, sizes[lang].texts))])[F.col("lang")]
+    drawn = rows.withColumn("hash", F.xxhash64("text")).where(F.pmod("hash", F.lit(1 << 40)) < share * (1 << 40)).distinct()
+    found = drawn.select("lang", "hash", counted(utf8("text")).alias("f")).limit(4 * SAMPLED_ROWS * len(languages)).collect()
     sample = [(languages.index(r.lang), np.frombuffer(r.f.features, np.int32), np.frombuffer(r.f.counts, np.int32))
-              for r in drawn.select("lang", counted(utf8("text")).alias("f")).limit(4 * SAMPLED_ROWS * len(languages)).collect()]
+              for r in sorted(found, key=lambda r: (r.hash, r.lang))]
     _fit(model, [row for i, row in enumerate(sample) if i % 5])
     _calibrate(model, sample[::5])
     return model
