@@ -77,7 +77,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def spans_of(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Spans (kind, start, end) that the base patterns accept, and looser candidates that touch none of them."""
     base = [(0, *span) for span in _emails(text)]
-    loose = []
+    candidates = []
     for stretch in NUMERIC.finditer(text):
         start, end = stretch.span()
         if end - start < 7:
@@ -89,10 +89,20 @@ def spans_of(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int
                 found.append((2, *m.span()))
         found += [(3, *m.span()) for m in PHONE.finditer(text, start, end) if 8 <= len(_digits(m.group())) <= 15]
         base += found
-        for m in LOOSE_NUMBER.finditer(text, start, end):
-            if not any(m.start() < b[2] and b[1] < m.end() for b in base):
-                loose.append((2 if len(_digits(m.group())) >= 13 else 3, *m.span()))
-    return sorted(base), loose
+        candidates += [(2 if len(_digits(m.group())) >= 13 else 3, *m.span()) for m in LOOSE_NUMBER.finditer(text, start, end)]
+    return sorted(base), _untouched(candidates, sorted(span for _, *span in base))
+
+
+def _untouched(candidates: list[tuple[int, int, int]], taken: list[list[int]]) -> list[tuple[int, int, int]]:
+    """The candidates that overlap none of the ``taken`` spans; both are in text order and read once."""
+    free, ahead, reach = [], 0, 0
+    for kind, start, end in candidates:
+        while ahead < len(taken) and taken[ahead][0] < end:
+            reach = max(reach, taken[ahead][1])
+            ahead += 1
+        if reach <= start:
+            free.append((kind, start, end))
+    return free
 
 
 def votes(text: str, kind: int, start: int, end: int, accepted: bool) -> tuple[int, ...]:
@@ -196,11 +206,22 @@ def with_personal_data(docs: DataFrame, learnt: frozenset[tuple[int, ...]], text
     return docs.withColumn("personal_data", found.asNondeterministic()(utf8(text)))
 
 
+def mask(text: str, spans: list[dict]) -> str:
+    """``text`` with every span replaced by its kind in brackets; overlapping spans become one, named by the first."""
+    parts, upto = [], 0
+    for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in spans):
+        if start >= upto:
+            parts += [text[upto:start], f"[{kind.upper()}]"]
+        upto = max(upto, end)
+    return "".join([*parts, text[upto:]])
+
+
 def masked(text: str = "text", spans: str = "personal_data"):
-    """The text with every span replaced by its kind in brackets; overlapping spans become one, named by the first."""
-    return F.expr(f"""if(size({spans}) = 0, {text}, aggregate(
-        array_sort(transform({spans}, s -> struct(s.start, s.end, s.kind))), struct('' as done, 0 as upto),
-        (a, s) -> struct(if(s.start < a.upto, a.done, concat(a.done, substring({text}, a.upto + 1, s.start - a.upto),
-                                                             '[', upper(s.kind), ']')) as done,
-                         greatest(a.upto, s.end) as upto),
-        a -> concat(a.done, substring({text}, a.upto + 1))))""")
+    """Column with the masked text; texts without spans, null ones too, stay as they are."""
+
+    @F.arrow_udf("string")
+    def replaced(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else mask(t.decode(errors="replace"), s)
+                         for t, s in zip(texts.to_pylist(), found.to_pylist())], pa.string())
+
+    return F.coalesce(replaced(F.when(F.size(spans) > 0, utf8(text)), F.col(spans)), F.col(text))

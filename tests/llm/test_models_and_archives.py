@@ -128,3 +128,19 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     assert 0.8 * docs.select("text").distinct().count() <= left.count() <= docs.count()
     assert left.where(~F.col("exact")).count() == 0
     assert left.join(docs, "doc_id").count() == left.count()
+
+
+def test_looser_numbers_never_overlap_exact_spans():
+    rng = random.Random(9)
+    parts = ["+49 30 1234567", "555-010-2030", "10.0.0.1", "4111 1111 1111 1111", "1234567@x.org", " ", "-", "7", " and "]
+    for _ in range(300):
+        text = "".join(rng.choices(parts, k=12))
+        base, loose = personal_data.spans_of(text)
+        every = [m.span() for s in personal_data.NUMERIC.finditer(text) if s.end() - s.start() >= 7
+                 for m in personal_data.LOOSE_NUMBER.finditer(text, *s.span())]
+        assert [s[1:] for s in loose] == [(a, b) for a, b in every if not any(a < end and start < b for _, start, end in base)]
+
+
+def test_overlapping_spans_are_masked_once():
+    spans = [{"start": 6, "end": 9, "kind": "ip"}, {"start": 2, "end": 7, "kind": "phone"}, {"start": 10, "end": 11, "kind": "card"}]
+    assert personal_data.mask("a 12345678 x", spans) == "a [PHONE]8[CARD]x"
