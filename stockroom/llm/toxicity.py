@@ -1,8 +1,10 @@
 """Toxic passages: segments of a text whose words are much likelier in toxic documents.
 
-A token is the start of a word, so inflected forms count together; tokens are hashed into a fixed
-number of buckets. Each gets the log-odds of occurring in toxic against clean documents, with a
-Dirichlet prior from all documents, so rare words stay near zero. Less a constant, single tokens of
+A token is a whole word; where a script does not part words by spaces, it is a few neighbouring
+characters, and such tokens overlap so that they cover the text. Tokens and stems of words are hashed
+into a fixed number of buckets. Each gets the log-odds of occurring in toxic against clean documents,
+with a Dirichlet prior from all documents, so rare words stay near zero. A token counts half as itself
+and half as its stem, so inflected forms share what is known. Less a constant, single tokens of
 clean text score below zero on average, and one pass finds every maximal-scoring segment. The best
 scores of clean texts follow an extreme-value law in the text's length; it tells which segments
 are significant, and their sum is calibrated to a probability on all labelled documents.
@@ -10,9 +12,10 @@ are significant, and their sum is calibrated to a probability on all labelled do
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,18 @@ from pyspark.sql import functions as F
 from .common import materialize, utf8
 from .contamination import words_of
 
-BUCKETS = 1 << 18
-TOKEN_BYTES = 5
+BUCKETS = 1 << 20
+STEM_CHARACTERS = 4
+# Scripts whose words are not parted by spaces, or, as in Korean, run on into particles. Of syllables and
+# ideographs (with pictographs) two characters in a row make a token, of letters and their marks three.
+IDEOGRAPHS = ("\u1100-\u11ff\u2190-\u2bff\u2e80-\u2fff\u3005-\u3007\u3021-\u3029\u3031-\u3035\u3038-\u303c\u3040-\u9fff"
+              "\ua000-\ua4cf\ua960-\ua97f\uac00-\ud7ff\uf900-\ufaff\uff66-\uffdc\U00016fe0-\U00018dff"
+              "\U0001aff0-\U0001b2ff\U0001f000-\U0001faff\U00020000-\U0003ffff")
+UNSPACED_LETTERS = ("\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\ua980-\ua9ff\uaa60-\uaadf")
+# Punctuation and spaces of Latin-1 and of the general and East Asian blocks.
+PUNCTUATION = ("\x80-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7\u2000-\u206f\u3000-\u3004\u3008-\u3020\u302a-\u3030"
+               "\u3036\u3037\u303d-\u303f\ufe00-\ufe0f\ufe30-\ufe6f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65")
+NOT_SPACED_WORDS = re.compile(f"([{IDEOGRAPHS}]+)|([{UNSPACED_LETTERS}]+)|[{PUNCTUATION}]+")
 PRIOR_DOCUMENTS = 20.0
 SCORE_LIMIT = 6.0
 # What every token's log-odds are reduced by; keeps segments short and clean text negative.
@@ -34,9 +47,42 @@ BINS_PER_UNIT = 4
 MOST_EVIDENCE = 60
 
 
+def _spaced(found: re.Match) -> str:
+    """A run without spaces as its n-grams, parted by spaces; punctuation as a space."""
+    if not found.lastindex:
+        return " "
+    run, size = found.group(), found.lastindex + 1
+    return f" {' '.join(run[i:i + size] for i in range(max(1, len(run) - size + 1)))} "
+
+
+def split_tokens(text: bytes) -> list[bytes]:
+    """Tokens of a text in order, in lower case: words, and the overlapping n-grams of runs without spaces."""
+    if not text.isascii():
+        text = NOT_SPACED_WORDS.sub(_spaced, text.decode(errors="replace").lower()).encode()
+    return words_of(text)
+
+
+def _stem(token: bytes) -> bytes:
+    return token[:STEM_CHARACTERS] if token.isascii() else token.decode()[:STEM_CHARACTERS].encode()
+
+
 def tokens_of(text: bytes) -> np.ndarray:
-    """Bucket of each word of a text, in order."""
-    return np.fromiter((crc32(word[:TOKEN_BYTES]) for word in words_of(text)), np.uint32) & np.uint32(BUCKETS - 1)
+    """Buckets of a text's tokens, in order: a row for the tokens and one for their stems."""
+    tokens = split_tokens(text)
+    whole = np.fromiter(map(crc32, tokens), np.uint32, len(tokens))
+    stems = np.fromiter(map(crc32, map(_stem, tokens)), np.uint32, len(tokens))
+    return np.stack([whole, stems]) & np.uint32(BUCKETS - 1)
+
+
+def _packed(tokens: np.ndarray) -> bytes:
+    """The different buckets of a text in few bytes: gaps between them, compressed byte by byte of a gap."""
+    gaps = np.diff(np.unique(tokens), prepend=np.uint32(0)).astype("<u4")
+    return compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(decompress(packed), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64)
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -70,13 +116,17 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
+    def token_scores(self, tokens: np.ndarray) -> np.ndarray:
+        """Score of each token: the mean of its own and its stem's."""
+        return self.scores[tokens].mean(axis=0)
+
     def passages(self, text: bytes) -> tuple[int, list[tuple[int, int, float]]]:
-        """Number of words, and the significant segments (start, end, evidence) in words."""
+        """Number of tokens, and the significant segments (start, end, evidence) in tokens."""
         tokens = tokens_of(text)
-        chance = np.log(max(self.density * len(tokens), 1.0))
+        chance = np.log(max(self.density * tokens.shape[1], 1.0))
         least = -np.log(-np.log1p(-SIGNIFICANCE))
-        found = [(a, b, self.rate * s - chance) for a, b, s in maximal_segments(self.scores[tokens])]
-        return len(tokens), [segment for segment in found if segment[2] >= least]
+        found = [(a, b, self.rate * s - chance) for a, b, s in maximal_segments(self.token_scores(tokens))]
+        return tokens.shape[1], [segment for segment in found if segment[2] >= least]
 
     def evidence(self, text: bytes) -> float:
         return min(sum(e for _, _, e in self.passages(text)[1]), MOST_EVIDENCE)
@@ -91,7 +141,7 @@ def _token_counts(labelled: DataFrame) -> np.ndarray:
         total = np.zeros((2, BUCKETS + 1), np.int64)
         for batch in batches:
             for tokens, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[toxic, np.frombuffer(tokens, np.int32)] += 1
+                total[toxic, _unpacked(tokens)] += 1
                 total[toxic, BUCKETS] += 1
         used = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0, used]), pa.array(total[1, used])],
@@ -99,8 +149,8 @@ def _token_counts(labelled: DataFrame) -> np.ndarray:
 
     found = np.zeros((2, BUCKETS + 1))
     counted = labelled.select("tokens", "toxic").mapInArrow(count, "bucket long, clean long, toxic long")
-    for row in counted.groupBy("bucket").agg(F.sum("clean"), F.sum("toxic")).toLocalIterator():
-        found[:, row[0]] = row[1:]
+    bucket, *sums = counted.groupBy("bucket").agg(F.sum("clean"), F.sum("toxic")).toArrow().columns
+    found[:, bucket.to_numpy()] = [n.to_numpy() for n in sums]
     return found
 
 
@@ -142,7 +192,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> T
 
     @F.arrow_udf("binary")
     def buckets(texts: pa.Array) -> pa.Array:
-        return pa.array([np.unique(tokens_of(t)).astype(np.int32).tobytes() for t in texts.to_pylist()], pa.binary())
+        return pa.array([_packed(tokens_of(t)) for t in texts.to_pylist()], pa.binary())
 
     counts = _token_counts(docs.select(key, buckets(utf8("text")).alias("tokens")).join(known, key))
     if not counts[:, -1].all():
@@ -155,8 +205,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> T
         found = []
         for text in texts.to_pylist():
             tokens = tokens_of(text)
-            scores = sorted((s for _, _, s in maximal_segments(model.scores[tokens])), reverse=True)
-            found.append({"n": len(tokens), "best": scores[0] if scores else 0.0, "total": scores})
+            scores = sorted((s for _, _, s in maximal_segments(model.token_scores(tokens))), reverse=True)
+            found.append({"n": tokens.shape[1], "best": scores[0] if scores else 0.0, "total": scores})
         return pa.array(found, pa.struct([("n", pa.int64()), ("best", pa.float64()), ("total", pa.list_(pa.float64()))]))
 
     scored = materialize(docs.select(key, segments(utf8("text")).alias("s")).join(known, key).select("toxic", "s.*"), "segments")
@@ -174,9 +224,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> T
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1) and ``toxic_passages``, an array of (start, end, evidence) in words.
+    """``docs`` with ``toxicity`` (0 to 1) and ``toxic_passages``, an array of (start, end, evidence).
 
-    Columns of these names are replaced. Null and empty texts have no passages and the lowest score.
+    ``start`` and ``end`` count tokens as ``split_tokens`` gives them. Columns of these names are replaced. Null and
+    empty texts have no passages and the lowest score.
     """
     @F.arrow_udf("struct<score: double, passages: array<struct<start: int, end: int, evidence: double>>>")
     def scored(texts: pa.Array) -> pa.Array:

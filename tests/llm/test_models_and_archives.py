@@ -79,6 +79,35 @@ def test_toxic_passages_of_unseen_texts(spark):
     assert clean.probability(clean.evidence(b"nastyword")) < 0.1
 
 
+@pytest.mark.parametrize("letters, parted, abuse", [
+    ("的一是不了人我在有他这中大来上个国和也子", "", "坏话骂人"),
+    ("กขคงจฉชซญดตถทนบปผพฟม", "", "หยาบคาย"),
+    ("абвгдежзиклмнопрстуф", " ", "простофиля"),
+])
+def test_toxic_words_are_found_anywhere_in_any_script(spark, letters, parted, abuse):
+    # Texts of made-up words; one word stands for abuse, late in every fourth text.
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices(letters, k=4)) for _ in range(60)]
+    rows = []
+    for i in range(300):
+        words = rng.choices(vocabulary, k=30) + (["прости"] if parted and i % 4 else [])
+        words[20:20] = [abuse] * 3 if i % 4 == 0 else []
+        rows.append((i, parted.join(words), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen = table.where("doc_id < 200")
+    model = toxicity.learn_toxicity(seen.drop("toxic"), seen.drop("text"))
+    found = toxicity.with_toxicity(table.where("doc_id >= 200"), model).collect()
+    assert all((r.toxicity >= 0.7) == bool(r.toxic) for r in found)
+    for r in found:
+        tokens = b" ".join(t for p in r.toxic_passages for t in toxicity.split_tokens(r.text.encode())[p.start:p.end]).decode()
+        assert not r.toxic or abuse[:2] in tokens
+
+
+def test_tokens_cover_runs_without_spaces():
+    split = lambda text: [t.decode() for t in toxicity.split_tokens(text.encode())]
+    assert split("Ein «Wort», 你好世界。ПРИВЕТ กขคง 我") == ["ein", "wort", "你好", "好世", "世界", "привет", "กขค", "ขคง", "我"]
+
+
 def test_personal_data_follows_the_patterns(spark):
     rng = random.Random(3)
     parts = ["a.b@x.org", "_d@e.f", "@", "1.2.3.4", "999.1.1.1", ".5", "4539 1488 0343 6467", "+1 (555) 010-0199", "+", " ", "-", "12", "text", "(", "é"]
