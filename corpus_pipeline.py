@@ -17,9 +17,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or of no clear language."""
+    """Drop documents without letters or of no clear language.
+
+    Where no document to learn from names its language, none can be told apart and all documents with letters stay.
+    """
     prepare(spark)
     model = language.learn_languages(docs.where(~language.in_fold("doc_id", 4, 2) & F.col("doc_id").isNotNull()))
+    if not model.languages:
+        return docs.where(language.has_letters("text"))
     judged = language.with_language(docs, model)
     return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 

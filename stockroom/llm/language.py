@@ -161,6 +161,15 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
             .withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found"))
 
 
+def has_letters(text: str):
+    """Whether a text holds a letter of any script; false for null."""
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t.decode(errors="ignore"))) for t in texts.to_pylist()], pa.bool_())
+
+    return found(utf8(text))
+
+
 def in_fold(key: str, folds: int, fold: int):
     """Whether a row belongs to one of several folds drawn by its key; false for a null key."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))

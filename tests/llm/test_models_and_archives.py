@@ -57,6 +57,13 @@ def test_maximal_segments_equal_a_recursive_search():
         assert [s[:2] for s in toxicity.maximal_segments(np.array(scores))] == search(scores)
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    rows = [(1, "some text", None), (2, "你好", None), (3, "12 - ²", None), (4, "", None), (5, None, None), (None, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, None}
+
+
 def test_toxic_passages_of_unseen_texts(spark):
     rng = random.Random(2)
 
