@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, contamination, embeddings, language, personal_data, simhash, toxicity, url_rules
+from . import bpe, contamination, embeddings, fill_in_middle, language, personal_data, simhash, toxicity, url_rules
 from .common import read_table
 
 
@@ -85,3 +85,14 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     number = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(number, personal_data.KINDS), F.sha2(written(base), 256).alias("base_sha256"),
                         written(F.col("personal_data")).alias("spans"))
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its cuts, the digest of its rearranged text and that of the text read back from it."""
+    docs = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    moved = F.col("form") != fill_in_middle.PLAIN
+    return docs.withColumn("restored", fill_in_middle.restored()).select(
+        "doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n"), "form",
+        F.when(moved, F.col("prefix_end")).alias("prefix_chars"),
+        F.when(moved, F.col("middle_end") - F.col("prefix_end")).alias("middle_chars"),
+        F.sha2("rearranged", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
