@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, contamination, embeddings, fill_in_middle, language, personal_data, simhash, toxicity, url_rules
+from . import bpe, contamination, embeddings, fill_in_middle, language, mixing, personal_data, simhash, toxicity, url_rules
 from .common import read_table
 
 
@@ -96,3 +96,9 @@ def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(moved, F.col("prefix_end")).alias("prefix_chars"),
         F.when(moved, F.col("middle_end") - F.col("prefix_end")).alias("middle_chars"),
         F.sha2("rearranged", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its words, its source's words and target, and how many words a training mix takes of it."""
+    mix = mixing.mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return mix.select("doc_id", "size", "source_size", "target", mixing.taken_words().alias("taken"))
