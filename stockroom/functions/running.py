@@ -1,13 +1,9 @@
-"""Skew-safe running sums and ordered folds."""
+"""Running sums that stay parallel when one key holds many rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def running_sum(df: DataFrame, keys: list[str], order_col: str, value_col: str, name: str,
@@ -31,32 +27,21 @@ def running_sum(df: DataFrame, keys: list[str], order_col: str, value_col: str,
             .drop("_slice", "_off", "_in"))
 
 
-def ordered_fold(df: DataFrame, group_cols: list[str], order_cols: list[str], step: Callable,
-                 schema: T.StructType, partitions: int | None = None) -> DataFrame:
-    """Apply ``step`` to the rows of each group in order, carrying state between rows.
+def running_totals(df: DataFrame, keys: list[str], order_col: str, values: dict[str, Column],
+                   bucket_width: int = 1 << 16) -> DataFrame:
+    """Add a running sum of each value over the earlier rows of its key, 0 for the first row.
 
-    Rows are hash partitioned by the group and sorted inside each partition; a Python
-    worker then walks its partition batch by batch (Arrow), so memory stays bounded by the
-    state, not by the size of a group. ``step(rows, state)`` receives a pandas batch already
-    in order and a dict it may keep for the current group, and returns output records.
-    The state is reset whenever the group changes.
+    Works in slices like ``running_sum``, for several values in one pass. Keys must not be null,
+    and ``order_col`` identifies a row within its key or its key's equal rows hold no values.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartition(n, *group_cols).sortWithinPartitions(*group_cols, *order_cols)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict = {}
-        current = None
-        for b in batches:
-            out = []
-            keys = list(zip(*[b[c].tolist() for c in group_cols]))
-            records = b.to_dict("records")
-            for k, rec in zip(keys, records):
-                if k != current:
-                    state = {}
-                    current = k
-                out.append(step(rec, state))
-            yield pd.DataFrame.from_records(out, columns=schema.fieldNames())
-
-    return parted.mapInPandas(run, schema)
+    b = df.withColumns({"_slice": F.floor(F.col(order_col) / F.lit(bucket_width)),
+                        **{f"_{name}": value.cast("long") for name, value in values.items()}})
+    before = [Window.unboundedPreceding, -1]
+    slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*before)
+    rows = Window.partitionBy(*keys, "_slice").orderBy(order_col).rowsBetween(*before)
+    total = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+    offsets = b.groupBy(*keys, "_slice").agg(*[F.sum(f"_{n}").alias(f"_{n}") for n in values]).select(
+        *keys, "_slice", *[total(f"_{n}", slices).alias(f"_before_{n}") for n in values])
+    within = b.select("*", *[total(f"_{n}", rows).alias(f"_within_{n}") for n in values])
+    return within.join(offsets, [*keys, "_slice"]).select(
+        *df.columns, *[(F.col(f"_before_{n}") + F.col(f"_within_{n}")).alias(n) for n in values])

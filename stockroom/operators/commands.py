@@ -4,23 +4,21 @@ A batch gives the same outcome as applying its requests one at a time in ``reque
 order. Most of that order does not matter: checks against the catalogue are joins, and a
 stock key whose total demand fits its available units accepts every request. Only
 requests that compete for short stock depend on it: reservations are settled level by level of
-the units left, orders and status changes by an ordered fold over the smallest group that can
-interact, one warehouse for orders, one order (or one warehouse when stock could break a rule)
-for status changes.
+the units left, orders and status changes in rounds of bounds on what each request may find.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.columns import ALLOWED_MOVES, MAX_MONEY, MONEY, STATUSES, line_value
-from ..functions.running import ordered_fold, running_sum
+from ..functions.columns import MAX_MONEY, MONEY, STATUSES, line_value
+from ..functions.running import running_sum
 from ..session import cut_lineage
 from ..sources.tables import Shop
+from . import rounds
 from .requests import parse_order_requests
 
 KEY = ["product_id", "warehouse_id"]
@@ -150,48 +148,55 @@ def apply_reservations(shop: Shop, outcomes: DataFrame) -> DataFrame:
 # New orders
 # ---------------------------------------------------------------------------------------
 
-ORDER_FOLD_SCHEMA = T.StructType([
-    T.StructField("request_seq", T.LongType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("verdict", T.StringType())])
+@dataclass
+class OrderResult:
+    outcomes: DataFrame      # request_seq, ok, sqlstate, total_amount, order_id, customer_id, warehouse_id, requested_at
+    lines: DataFrame         # request_seq, product_id, quantity, unit_price of accepted requests
 
 
-def _order_step(rec: dict, state: dict) -> dict:
-    """One line of a contended order request; lines of a request arrive in product order.
+def checked_lines(shop: Shop, parsed: DataFrame) -> DataFrame:
+    """The lines of valid order requests with price, stock, catalogue errors and what they mean for the request.
 
-    The verdict of a request is written on its last relevant line: 'ok', or the SQLSTATE.
+    ``failure`` is why the request fails even if its stock suffices: the error of its first bad line in
+    ascending product_id, or a total above the money range. ``checked`` is false on lines after that one.
     """
-    seq = rec["request_seq"]
-    req = state.get("req")
-    if req is None or req["seq"] != seq:
-        req = state["req"] = {"seq": seq, "error": None, "take": []}
-    used = state.setdefault("used", {})
-    if req["error"] is None:
-        if rec["line_error"] is not None:
-            req["error"] = rec["line_error"]
-        elif rec["contended"]:
-            p = rec["product_id"]
-            left = int(rec["avail0"]) - used.get(p, 0)
-            if int(rec["quantity"]) > left:
-                req["error"] = "JD001"
-            else:
-                req["take"].append((p, int(rec["quantity"])))
-    verdict = None
-    if rec["is_last"]:
-        if req["error"] is None and rec["overflow"]:
-            req["error"] = "22003"
-        if req["error"] is None:
-            for p, q in req["take"]:
-                used[p] = used.get(p, 0) + q
-            verdict = "ok"
-        else:
-            verdict = req["error"]
-    return {"request_seq": seq, "line_no": rec["line_no"], "verdict": verdict}
+    products = shop["catalog_products"].select("product_id", F.col("is_active").alias("_pa"), "price")
+    depots = shop["depots"].select("warehouse_id", F.col("is_active").alias("_wa"))
+    lines = (parsed.select("request_seq", "warehouse_id", F.explode("lines").alias("l"))
+             .select("request_seq", "warehouse_id", "l.line_no", "l.product_id", "l.quantity")
+             .join(products, "product_id", "left").join(depots, "warehouse_id", "left")
+             .join(stock_available(shop).drop("avail0"), KEY, "left")
+             .withColumn("line_error", F.when(F.col("_pa").isNull(), "P0002").when(F.col("_wa").isNull(), "P0002")
+                         .when(~F.col("_pa"), "JD002").when(~F.col("_wa"), "JD002")))
+    per_request = lines.groupBy("request_seq").agg(
+        F.min("product_id").alias("first_product"),
+        F.min(F.when(F.col("line_error").isNotNull(), F.struct("product_id", "line_error"))).alias("first_bad"),
+        F.sum(line_value("quantity", "price")).alias("total"))
+    too_much = F.col("total") > F.lit(MAX_MONEY).cast("decimal(38,2)")
+    return lines.join(per_request, "request_seq").select(
+        "request_seq", "warehouse_id", "line_no", "product_id", "quantity", "price", "quantity_on_hand", "quantity_reserved",
+        "line_error", "total", (F.col("product_id") == F.col("first_product")).alias("lead"),
+        F.coalesce("first_bad.line_error", F.when(too_much, "22003")).alias("failure"),
+        (F.col("first_bad").isNull() | (F.col("product_id") <= F.col("first_bad.product_id"))).alias("checked"))
 
 
-@dataclass
-class OrderResult:
-    outcomes: DataFrame      # request_seq, ok, sqlstate, total_amount, order_id, customer_id, warehouse_id, requested_at
-    lines: DataFrame         # request_seq, product_id, quantity, unit_price of accepted requests
+def order_steps(lines: DataFrame, order_key: Column) -> DataFrame:
+    """Checked lines as :mod:`rounds` takes them; a request that fails anyway is checked against stock but takes none."""
+    units, nothing = F.col("quantity").cast("long"), F.lit(None).cast("long")
+    return lines.where("checked").select(
+        "request_seq", "lead", order_key.alias("order_key"), F.lit(True).alias("creates"),
+        F.lit(None).cast("string").alias("new_status"), F.lit(None).cast("string").alias("current"),
+        F.col("failure").alias("if_fits"), F.lit("JD001").alias("if_short"), *KEY, *stock_columns(),
+        F.when(F.col("failure").isNull(), units).otherwise(0).alias("reserve_by"), F.lit(0).cast("long").alias("hand_by"),
+        nothing.alias("need_reserved"), nothing.alias("need_hand"),
+        F.when(F.col("line_error").isNull(), units).alias("need_free"))
+
+
+def stock_columns() -> list[Column]:
+    """Units of a stock key; one without a stock row has none."""
+    zero = F.lit(0).cast("long")
+    return [F.coalesce(F.col("quantity_reserved").cast("long"), zero).alias("reserved"),
+            F.coalesce(F.col("quantity_on_hand").cast("long"), zero).alias("on_hand")]
 
 
 def create_orders(shop: Shop, requests: DataFrame | None = None) -> OrderResult:
@@ -200,10 +205,7 @@ def create_orders(shop: Shop, requests: DataFrame | None = None) -> OrderResult:
     Checks: the item checks (22023), unknown customer (P0002), then line by line in
     ascending product_id: unknown product, unknown warehouse (P0002), inactive product,
     inactive warehouse (JD002), shortage (JD001); finally a total above the money range
-    (22003). A stock key is contended when the requests that could succeed ask for more
-    than it has; only requests with a line on such a key before their first other failure
-    are replayed in order, per warehouse (an order ships from one warehouse, so warehouses
-    never interact). All other outcomes follow from joins.
+    (22003). Everything but shortages follows from joins; shortages are settled in rounds.
     """
     reqs = (requests if requests is not None else requests_of(shop, "create_order")).select(
         "request_seq", "requested_at", "customer_id", "warehouse_id", "items")
@@ -211,66 +213,18 @@ def create_orders(shop: Shop, requests: DataFrame | None = None) -> OrderResult:
     customers = shop["shoppers"].select("customer_id", F.lit(True).alias("_c"))
     parsed = cut_lineage(parsed.join(customers, "customer_id", "left").withColumn(
         "_pre", F.when(F.col("error").isNotNull(), F.lit("22023")).when(F.col("_c").isNull(), F.lit("P0002"))))
-    head = parsed.select("request_seq", "requested_at", "customer_id", "warehouse_id", "_pre")
-    products = shop["catalog_products"].select("product_id", F.col("is_active").alias("_pa"), "price")
-    depots = shop["depots"].select("warehouse_id", F.col("is_active").alias("_wa"))
-    lines = (parsed.filter(F.col("_pre").isNull())
-             .select("request_seq", "warehouse_id", F.explode("lines").alias("l"))
-             .select("request_seq", "warehouse_id", "l.line_no", "l.product_id", "l.quantity")
-             .join(products, "product_id", "left").join(depots, "warehouse_id", "left")
-             .join(stock_available(shop).select(*KEY, "avail0"), KEY, "left")
-             .withColumn("avail0", F.coalesce("avail0", F.lit(0).cast("long")))
-             .withColumn("line_error", F.when(F.col("_pa").isNull(), "P0002").when(F.col("_wa").isNull(), "P0002")
-                         .when(~F.col("_pa"), "JD002").when(~F.col("_wa"), "JD002")))
-    per_req = lines.groupBy("request_seq").agg(
-        F.min(F.when(F.col("line_error").isNotNull(), F.col("product_id"))).alias("first_bad"),
-        F.sum(line_value("quantity", "price")).alias("total"))
-    per_req = per_req.withColumn("overflow", F.coalesce(F.col("total") > F.lit(MAX_MONEY).cast("decimal(38,2)"),
-                                                        F.lit(False)))
-    lines = cut_lineage(lines.join(per_req, "request_seq", "inner"))
-    per_req = lines.select("request_seq", "first_bad", "total", "overflow").dropDuplicates(["request_seq"])
-    # Lines checked before the request's first catalogue failure; later lines never matter.
-    relevant = lines.filter(F.col("first_bad").isNull() | (F.col("product_id") <= F.col("first_bad")))
-    # A key is safe when every line checked on it passes whatever the order: the requests
-    # that may succeed together fit, and so does the largest line of a request bound to fail
-    # later (it takes nothing, but is checked against what the others left).
-    candidate = F.col("first_bad").isNull() & ~F.col("overflow")
-    demand = relevant.groupBy(*KEY).agg(
-        F.coalesce(F.sum(F.when(candidate, F.col("quantity"))), F.lit(0)).alias("_demand"),
-        F.coalesce(F.max(F.when(~candidate, F.col("quantity"))), F.lit(0)).alias("_probe"),
-        F.first("avail0").alias("_a"))
-    contended_keys = (demand.filter(F.col("_demand") + F.col("_probe") > F.col("_a"))
-                      .select(*KEY, F.lit(True).alias("contended")))
-    relevant = (relevant.join(contended_keys, KEY, "left")
-                .withColumn("contended", F.coalesce("contended", F.lit(False))))
-    touches = relevant.groupBy("request_seq").agg(F.max(F.col("contended").cast("int")).alias("_touch"))
-    static = (per_req.join(touches, "request_seq", "inner")
-              .filter(F.col("_touch") == 0)
-              .select("request_seq", F.when(F.col("first_bad").isNotNull(), F.lit("__line"))
-                      .when(F.col("overflow"), F.lit("22003")).otherwise(F.lit("ok")).alias("verdict")))
-    # Static verdict of a catalogue failure is that line's own code.
-    first_err = (relevant.filter(F.col("product_id") == F.col("first_bad"))
-                 .select("request_seq", F.col("line_error").alias("_le")))
-    static = (static.join(first_err, "request_seq", "left")
-              .select("request_seq", F.when(F.col("verdict") == "__line", F.col("_le"))
-                      .otherwise(F.col("verdict")).alias("verdict")))
-    to_fold = (relevant.join(touches.filter(F.col("_touch") == 1), "request_seq", "left_semi")
-               .withColumn("is_last", F.col("product_id") == F.max("product_id").over(
-                   Window.partitionBy("request_seq")))
-               .select("request_seq", "warehouse_id", "line_no", "product_id", "quantity", "avail0",
-                       "contended", "line_error", "overflow", "is_last"))
-    folded = (ordered_fold(to_fold, ["warehouse_id"], ["request_seq", "product_id"], _order_step,
-                           ORDER_FOLD_SCHEMA)
-              .filter(F.col("verdict").isNotNull()).select("request_seq", "verdict"))
-    verdicts = static.unionByName(folded)
-    out = head.join(verdicts, "request_seq", "left").join(per_req.select("request_seq", "total"), "request_seq", "left")
-    sqlstate = F.coalesce(F.col("_pre"), F.when(F.col("verdict") != "ok", F.col("verdict")))
+    lines = cut_lineage(checked_lines(shop, parsed.filter(F.col("_pre").isNull())))
+    verdicts = rounds.settle(order_steps(lines, F.col("request_seq")), status_changes=False)
+    out = (parsed.select("request_seq", "requested_at", "customer_id", "warehouse_id", "_pre")
+           .join(verdicts.select("request_seq", "verdict"), "request_seq", "left")
+           .join(lines.where("lead").select("request_seq", "total"), "request_seq", "left"))
+    sqlstate = F.coalesce(F.col("_pre"), F.when(F.col("verdict") != rounds.APPLIED, F.col("verdict")))
     ok = sqlstate.isNull()
     outcomes = out.select(
         "request_seq", ok.alias("ok"), sqlstate.alias("sqlstate"),
         F.when(ok, F.col("total").cast(MONEY)).alias("total_amount"),
         "customer_id", "warehouse_id", "requested_at")
-    accepted_lines = (lines.join(outcomes.filter("ok").select("request_seq"), "request_seq", "left_semi")
+    accepted_lines = (lines.join(verdicts.filter(F.col("verdict") == rounds.APPLIED), "request_seq", "left_semi")
                       .select("request_seq", "warehouse_id", "line_no", "product_id", "quantity",
                               F.col("price").alias("unit_price")))
     return OrderResult(outcomes, accepted_lines)
@@ -280,50 +234,6 @@ def create_orders(shop: Shop, requests: DataFrame | None = None) -> OrderResult:
 # Status changes
 # ---------------------------------------------------------------------------------------
 
-STATUS_FOLD_SCHEMA = T.StructType([
-    T.StructField("request_seq", T.LongType()), T.StructField("ok", T.BooleanType()),
-    T.StructField("sqlstate", T.StringType()), T.StructField("previous_status", T.StringType()),
-    T.StructField("effect", T.StringType())])
-
-_ALLOWED = set(ALLOWED_MOVES)
-
-
-def _status_step(rec: dict, state: dict) -> dict:
-    orders = state.setdefault("orders", {})
-    stock = state.setdefault("stock", {})
-    oid, new = rec["order_id"], rec["new_status"]
-    cur = orders.get(oid, rec["status"])
-    out = {"request_seq": rec["request_seq"], "ok": False, "sqlstate": None, "previous_status": None,
-           "effect": None}
-    if new == cur:
-        out.update(ok=True, previous_status=cur)
-        return out
-    if (cur, new) not in _ALLOWED:
-        out["sqlstate"] = "JD003"
-        return out
-    effect = "cancel" if new == "cancelled" else "ship" if new == "shipped" else None
-    if effect is not None:
-        if rec["missing_stock"]:
-            out["sqlstate"] = "22000"
-            return out
-        lines = rec["lines"]
-        if lines is not None and len(lines):
-            changes = {}
-            for ln in lines:
-                k = (ln["product_id"], ln["warehouse_id"])
-                oh, rs = stock.get(k, (int(ln["quantity_on_hand"]), int(ln["quantity_reserved"])))
-                q = int(ln["quantity"])
-                oh2, rs2 = (oh, rs - q) if effect == "cancel" else (oh - q, rs - q)
-                if rs2 < 0 or oh2 < 0 or rs2 > oh2:
-                    out["sqlstate"] = "23514"
-                    return out
-                changes[k] = (oh2, rs2)
-            stock.update(changes)
-    orders[oid] = new
-    out.update(ok=True, previous_status=cur, effect=effect)
-    return out
-
-
 @dataclass
 class StatusResult:
     outcomes: DataFrame   # request_seq, ok, sqlstate, previous_status, order_id, new_status, requested_at, effect
@@ -338,18 +248,47 @@ def order_line_totals(shop: Shop, orders: DataFrame) -> DataFrame:
     return lines.groupBy("order_id", "warehouse_id", "product_id").agg(F.sum("quantity").alias("quantity"))
 
 
+def units_per_order(totals: DataFrame) -> DataFrame:
+    """Per order its ``lines`` (product, warehouse, quantity, stock) and whether one lacks a stock row (``missing``)."""
+    return totals.groupBy("order_id").agg(
+        F.collect_list(F.struct(*KEY, F.col("quantity").cast("long").alias("quantity"), "quantity_on_hand",
+                                "quantity_reserved")).alias("lines"),
+        F.bool_or(F.col("quantity_on_hand").isNull()).alias("missing"))
+
+
+def status_steps(changes: DataFrame, units: DataFrame) -> DataFrame:
+    """Status changes (request_seq, order_id, new_status, current) as :mod:`rounds` takes them.
+
+    Cancelling releases an order's reserved units, shipping also takes them from stock; no stock row
+    may end below zero or with more reserved than there is.
+    """
+    j = changes.join(units, "order_id", "left").withColumn(
+        "missing", F.col("new_status").isin("cancelled", "shipped") & F.coalesce("missing", F.lit(False)))
+    moving = F.when(F.col("new_status").isin("cancelled", "shipped") & ~F.col("missing"), F.col("lines"))
+    rows = j.select("request_seq", "order_id", "new_status", "current", "missing", F.posexplode_outer(moving).alias("no", "l"))
+    ship, units_ = F.col("new_status") == "shipped", F.col("l.quantity")
+    some = F.col("l").isNotNull()
+    zero, nowhere = F.lit(0).cast("long"), F.lit(-1).cast("long")
+    return rows.select(
+        "request_seq", (F.coalesce("no", F.lit(0)) == 0).alias("lead"), F.col("order_id").alias("order_key"),
+        F.lit(False).alias("creates"), "new_status", "current", F.when(F.col("missing"), "22000").alias("if_fits"),
+        F.lit("23514").alias("if_short"), F.coalesce("l.product_id", nowhere).alias("product_id"),
+        F.coalesce("l.warehouse_id", nowhere).alias("warehouse_id"),
+        F.coalesce(F.col("l.quantity_reserved").cast("long"), zero).alias("reserved"),
+        F.coalesce(F.col("l.quantity_on_hand").cast("long"), zero).alias("on_hand"),
+        F.coalesce(-units_, zero).alias("reserve_by"), F.when(some & ship, -units_).otherwise(0).alias("hand_by"),
+        units_.alias("need_reserved"), F.when(some, F.when(ship, units_).otherwise(0)).alias("need_hand"),
+        F.when(some, F.when(ship, F.lit(0)).otherwise(-units_)).alias("need_free"))
+
+
 def update_order_status(shop: Shop, requests: DataFrame | None = None) -> StatusResult:
     """Apply status changes under the lifecycle rules, in request_seq order.
 
     Checks: NULL argument, unknown status (22023), unknown order (P0002); the same status
     succeeds with no effect; a move outside the lifecycle is JD003; cancelling or shipping
     an order with a line lacking a stock row is 22000, and one that would leave a touched
-    stock row negative or over-reserved is 23514.
-
-    An order's requests only interact with other orders through stock. A stock key is safe
-    when even every candidate cancellation and shipment together cannot break a rule on it;
-    orders whose keys are all safe are folded on their own, the others per warehouse with
-    the stock rows they touch.
+    stock row negative or over-reserved is 23514. The order of the requests matters only to
+    the last three, which are settled in rounds.
     """
     reqs = (requests if requests is not None else requests_of(shop, "set_status")).select(
         "request_seq", "requested_at", "order_id", "new_status")
@@ -359,40 +298,18 @@ def update_order_status(shop: Shop, requests: DataFrame | None = None) -> Status
                 .when(~F.col("new_status").isin(*STATUSES), "22023")
                 .when(F.col("status").isNull(), "P0002"))
     j = cut_lineage(j.withColumn("_s", sqlstate))
-    static_bad = j.filter(F.col("_s").isNotNull()).select(
-        "request_seq", F.lit(False).alias("ok"), F.col("_s").alias("sqlstate"),
-        F.lit(None).cast("string").alias("previous_status"), "order_id", "new_status", "requested_at",
-        F.lit(None).cast("string").alias("effect"))
-    valid = j.filter(F.col("_s").isNull()).drop("_s")
-    # Orders that some request may cancel or ship, with their units per stock key.
+    valid = j.filter(F.col("_s").isNull()).withColumnRenamed("status", "current")
     moving = valid.filter(F.col("new_status").isin("cancelled", "shipped")).select("order_id").distinct()
-    touched = order_line_totals(shop, orders.join(moving, "order_id", "left_semi"))
-    stock = shop.clean("stock_levels").select(*KEY, "quantity_on_hand", "quantity_reserved")
-    tl = cut_lineage(touched.join(stock, KEY, "left"))
-    missing = tl.groupBy("order_id").agg(F.max(F.col("quantity_on_hand").isNull().cast("int")).alias("_m"))
-    bounds = (tl.filter(F.col("quantity_on_hand").isNotNull())
-              .groupBy(*KEY).agg(F.sum(F.greatest("quantity", F.lit(0))).alias("_dp"),
-                                 F.sum(F.greatest(-F.col("quantity"), F.lit(0))).alias("_dn"),
-                                 F.first("quantity_on_hand").alias("_oh"), F.first("quantity_reserved").alias("_rs")))
-    unsafe_keys = bounds.filter(~((F.col("_rs") - F.col("_dp") >= 0) & (F.col("_oh") - F.col("_dp") >= 0)
-                                  & (F.col("_rs") - F.col("_oh") + F.col("_dn") <= 0))).select(*KEY)
-    unsafe_orders = tl.join(unsafe_keys, KEY, "left_semi").select("order_id").distinct()
-    line_lists = (tl.join(unsafe_orders, "order_id", "left_semi").filter(F.col("quantity_on_hand").isNotNull())
-                  .groupBy("order_id").agg(F.collect_list(F.struct(*KEY, "quantity", "quantity_on_hand",
-                                                                    "quantity_reserved")).alias("lines")))
-    prepared = (valid.join(missing, "order_id", "left").join(line_lists, "order_id", "left")
-                .withColumn("missing_stock", F.coalesce(F.col("_m") == 1, F.lit(False)))
-                .withColumn("_g", F.when(F.col("lines").isNotNull(), F.col("warehouse_id"))
-                            .otherwise(F.col("order_id")))
-                .withColumn("_kind", F.col("lines").isNotNull()))
-    folded = ordered_fold(prepared.select("request_seq", "order_id", "status", "new_status", "missing_stock",
-                                          "lines", "_g", "_kind"),
-                          ["_kind", "_g"], ["request_seq"], _status_step, STATUS_FOLD_SCHEMA)
-    done = (valid.select("request_seq", "order_id", "new_status", "requested_at")
-            .join(folded, "request_seq", "inner")
-            .select("request_seq", "ok", "sqlstate", "previous_status", "order_id", "new_status", "requested_at",
-                    "effect"))
-    return StatusResult(static_bad.unionByName(done))
+    totals = order_line_totals(shop, orders.join(moving, "order_id", "left_semi"))
+    units = units_per_order(totals.join(shop.clean("stock_levels"), KEY, "left"))
+    verdicts = rounds.settle(status_steps(valid, units))
+    verdict, applied = F.col("verdict"), F.col("verdict") == rounds.APPLIED
+    sqlstate = F.coalesce("_s", F.when(~verdict.isin(rounds.APPLIED, rounds.UNCHANGED), verdict))
+    return StatusResult(j.join(verdicts, "request_seq", "left").select(
+        "request_seq", sqlstate.isNull().alias("ok"), sqlstate.alias("sqlstate"),
+        F.when(sqlstate.isNull(), F.col("previous_status")).alias("previous_status"), "order_id", "new_status", "requested_at",
+        F.when(applied & (F.col("new_status") == "cancelled"), "cancel")
+        .when(applied & (F.col("new_status") == "shipped"), "ship").alias("effect")))
 
 
 def stock_effects(shop: Shop, outcomes: DataFrame) -> DataFrame:
