@@ -383,47 +383,3 @@ SELECT 'status_history', 'order_status_history_order_id_fkey', '23503', CAST(his
 FROM (SELECT DISTINCT * FROM status_history) t
 WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM purchase_orders WHERE order_id IS NOT NULL)
 """
-
-
-def guarded_insert(shop: Shop, table: str, rows: DataFrame, order_by: list[str]) -> DataFrame:
-    """Insert candidate rows into a shop table under its rules; split accepted from rejected.
-
-    Each row gets the first rule it breaks, in the order the table enforces them: a NULL in a
-    required column (23502, in column order), a row rule (23514), a key already taken by an
-    existing row or by an earlier accepted candidate in ``order_by`` order (23505), a
-    reference to a missing parent row (23503). Adds ``accepted``, ``sqlstate`` and
-    ``constraint_name``; a caller appends the accepted rows to the table.
-    """
-    from pyspark.sql import Window
-
-    cols = [f.name for f in SCHEMAS[table].fields]
-    not_null = [(c, F.col(c).isNotNull()) for c in cols if (table, c) not in NULLABLE]
-    rules = row_rules().get(table, [])
-    c = (rows.withColumn("_nn", first_failure(not_null)).withColumn("_rr", first_failure(rules))
-         .withColumn("constraint_name", F.coalesce("_nn", "_rr"))
-         .withColumn("sqlstate", F.when(F.col("_nn").isNotNull(), "23502").when(F.col("_rr").isNotNull(), "23514"))
-         .drop("_nn", "_rr"))
-    # Rows without a parent are rejected whatever their keys, so they must not hold one.
-    orphan = F.lit(None).cast("string")
-    for child, name, col, parent in FOREIGN_KEYS:
-        if child == table:
-            ids = shop[parent].select(F.col(col).alias(f"_ref_{col}")).filter(F.col(f"_ref_{col}").isNotNull()).distinct()
-            c = c.join(ids, c[col] == ids[f"_ref_{col}"], "left")
-            orphan = F.coalesce(orphan, F.when(F.col(col).isNotNull() & F.col(f"_ref_{col}").isNull(), F.lit(name)))
-    c = c.withColumn("_orphan", orphan).drop(*[f"_ref_{col}" for child, _, col, _ in FOREIGN_KEYS if child == table])
-    for t, name, exprs in unique_keys():
-        if t != table:
-            continue
-        key = F.concat_ws("\u0001", *[e.cast("string") for e in exprs])
-        taken = shop.clean(table).select(key.alias("_k")).distinct().withColumn("_taken", F.lit(True))
-        c = c.withColumn("_k", F.when(F.col("sqlstate").isNull(), key)).join(taken, "_k", "left")
-        w = Window.partitionBy("_k").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-        c = c.withColumn("_held", F.count(F.when(F.col("_orphan").isNull(), 1)).over(w) > 0)
-        clash = F.col("_k").isNotNull() & (F.col("_taken").isNotNull() | F.col("_held"))
-        c = (c.withColumn("constraint_name", F.when(clash, F.lit(name)).otherwise(F.col("constraint_name")))
-             .withColumn("sqlstate", F.when(clash, F.lit("23505")).otherwise(F.col("sqlstate")))
-             .drop("_k", "_taken", "_held"))
-    missing = F.col("sqlstate").isNull() & F.col("_orphan").isNotNull()
-    c = (c.withColumn("constraint_name", F.when(missing, F.col("_orphan")).otherwise(F.col("constraint_name")))
-         .withColumn("sqlstate", F.when(missing, F.lit("23503")).otherwise(F.col("sqlstate"))).drop("_orphan"))
-    return c.withColumn("accepted", F.col("sqlstate").isNull())

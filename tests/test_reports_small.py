@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
+import random
 
 from stockroom.operators import exports as X
 from stockroom.operators import integrity as I
@@ -27,17 +29,25 @@ def line(iid, oid, pid, qty, price):
     return {"order_item_id": iid, "order_id": oid, "product_id": pid, "quantity": qty, "unit_price": D(price)}
 
 
-def test_best_sellers_count_only_sold_orders_and_the_day_bounds(spark):
-    t = catalog(4)
-    t["purchase_orders"] = [order(1, "pending", at(2025, 3, 2)), order(2, "paid", at(2025, 3, 2)),
-                            order(3, "shipped", at(2025, 3, 2)), order(4, "delivered", at(2025, 3, 2)),
-                            order(5, "cancelled", at(2025, 3, 2)), order(6, "paid", at(2025, 2, 28, 23, 59, 59)),
-                            order(7, "paid", at(2025, 3, 31, 23, 59, 59)), order(8, "paid", at(2025, 4, 1))]
-    t["order_lines"] = [line(i, i, 1, q, 1) for i, q in zip(range(1, 9), [3, 20, 400, 6000, 50000, 8, 2, 9])]
-    t["order_lines"].append(line(2, 2, 1, 20, 1))  # an exact repeated row counts once
-    shop = make_shop(spark, **t)
-    rows = R.best_selling_products(shop, "2025-03-01", "2025-03-31", 10).collect()
-    assert [(r["product_id"], r["units_sold"]) for r in rows] == [(1, 6422)]
+def test_best_sellers_of_any_range_equal_plain_sums(spark):
+    """Orders of every status, clean or not, lie around both ends of each range; a third of the lines is repeated."""
+    rnd = random.Random(31)
+    days = [at(2024, 2, 28) + dt.timedelta(days=d) for d in range(4)]
+    moments = [d + offset for d in days for offset in (dt.timedelta(0), dt.timedelta(microseconds=1), dt.timedelta(hours=23, minutes=59, seconds=59))]
+    orders = {o: (rnd.choice(["pending", "paid", "shipped", "delivered", "cancelled", "Paid", "lost"]), m)
+              for o, m in enumerate(moments * 5, start=1)}
+    lines = [line(i, rnd.choice(list(orders)), rnd.randint(1, 6), rnd.randint(1, 9), rnd.randint(1, 400) / 4) for i in range(1, 200)]
+    shop = make_shop(spark, **catalog(6), purchase_orders=[order(o, s, m) for o, (s, m) in orders.items()],
+                     order_lines=lines + lines[::3])
+    for first, last in ((0, 3), (1, 1), (2, 3)):
+        sums = {}
+        for x in lines:
+            status, moment = orders[x["order_id"]]
+            if status in ("paid", "shipped", "delivered") and days[first].date() <= moment.date() <= days[last].date():
+                units, revenue = sums.get(x["product_id"], (0, 0))
+                sums[x["product_id"]] = (units + x["quantity"], revenue + x["quantity"] * x["unit_price"])
+        found = R.best_selling_products(shop, days[first].date().isoformat(), days[last].date().isoformat(), 10).collect()
+        assert {r["product_id"]: (r["units_sold"], r["revenue"]) for r in found} == sums
 
 
 def test_best_sellers_order_by_units_then_revenue_then_id(spark):
@@ -62,32 +72,37 @@ def test_customer_orders_units_and_ties(spark):
     assert rows[10]["item_count"] == 3 and rows[11]["item_count"] == 0
 
 
-def test_inventory_summary_counts_rows_holding_zero(spark):
-    t = catalog(2)
-    t["stock_levels"] = [{"product_id": 1, "warehouse_id": w, "quantity_on_hand": oh, "quantity_reserved": r}
-                         for w, (oh, r) in zip((1, 2, 3), [(14, 3), (6, 6), (0, 0)])]
-    rows = {r["product_id"]: r for r in R.product_inventory_summary(make_shop(spark, **t)).collect()}
-    assert (rows[1]["warehouse_count"], rows[1]["quantity_on_hand"], rows[1]["quantity_reserved"],
-            rows[1]["quantity_available"]) == (3, 20, 9, 11)
-    assert rows[2]["warehouse_count"] == 0 and rows[2]["quantity_available"] == 0
-    by_sku = R.inventory_summary_by_sku(make_shop(spark, **t), "OUTD-000001").collect()
-    assert [r.asDict() for r in by_sku] == [rows[1].asDict()]
+def test_inventory_summary_equals_plain_sums(spark):
+    rnd = random.Random(37)
+    stock = {(p, w): (rnd.choice([0, 0, 1, 250]), rnd.choice([0, 1, 90])) for p in range(1, 9) for w in (1, 2, 3) if rnd.random() < 0.5}
+    shop = make_shop(spark, **catalog(9, inactive=(2, 9)), stock_levels=[
+        {"product_id": p, "warehouse_id": w, "quantity_on_hand": oh, "quantity_reserved": r} for (p, w), (oh, r) in stock.items()])
+    found = {r["product_id"]: r for r in R.product_inventory_summary(shop).collect()}
+    assert set(found) == set(range(1, 10))
+    for p, r in found.items():
+        rows = [units for (product, _), units in stock.items() if product == p]
+        on_hand, reserved = sum(oh for oh, _ in rows), sum(rs for _, rs in rows)
+        assert (r["warehouse_count"], r["quantity_on_hand"], r["quantity_reserved"], r["quantity_available"]) == (
+            len(rows), on_hand, reserved, on_hand - reserved)
+    assert [r.asDict() for r in R.inventory_summary_by_sku(shop, "OUTD-000003").collect()] == [found[3].asDict()]
 
 
 def test_row_rules_fire_on_planted_faults(spark):
     # Made-up rows with deliberately broken values.
     t = catalog(2)
-    t["shoppers"] = [{"customer_id": i, "email": e, "first_name": "A", "last_name": "B", "created_at": at(2025, 1, 1)}
-                     for i, e in enumerate(["plainword", "nodot@host", "a@b@shop.org",
-                                            "tab\there@shop.org", "fine@shop.org"], start=1)]
+    # Every combination of parts, good and bad; an address is well formed if each of its parts is.
+    parts = list(itertools.product(["ada", "", "a da", "å.b"], ["@", "", "@@"], ["dom", "", "d\n"], [".", ""], ["example", ""]))
+    good = {i for i, (name, sign, host, dot, end) in enumerate(parts)
+            if name in ("ada", "å.b") and sign == "@" and host == "dom" and dot and end}
+    t["shoppers"] = [{"customer_id": i, "email": "".join(p), "first_name": "A", "last_name": "B", "created_at": at(2025, 1, 1)}
+                     for i, p in enumerate(parts)]
     t["catalog_products"][0]["sku"] = "lower-case"
     t["depots"][0]["country_code"] = "FIN"
     t["depots"][1]["code"] = "WH02\n"
     t["product_categories"].append({"category_id": 2, "name": "OUTDOOR", "created_at": at(2025, 1, 1)})
     shop = make_shop(spark, **t)
     broken = {(r["constraint_name"], r["row_key"]) for r in I.check_rules(shop).collect()}
-    assert {("customers_email_format", str(i)) for i in (1, 2, 3, 4)} <= broken
-    assert ("customers_email_format", "5") not in broken
+    assert {int(key) for name, key in broken if name == "customers_email_format"} == set(range(len(parts))) - good
     assert ("products_sku_format", "1") in broken
     assert ("warehouses_country_code_format", "1") in broken and ("warehouses_code_format", "2") in broken
     dup = {(r["constraint_name"], r["key_value"]) for r in I.check_unique(shop).collect()}
@@ -112,23 +127,6 @@ def test_json_documents(spark):
                                                             "itemCount": 2, "createdAt": "2025-03-02T10:00:00.000Z"}]}
 
 
-def test_guarded_insert_of_order_lines(spark):
-    t = catalog(2)
-    t["purchase_orders"] = [order(1, "paid", at(2025, 3, 2))]
-    t["order_lines"] = [line(1, 1, 1, 1, 1)]
-    shop = make_shop(spark, **t)
-    from .shopdata import frame
-    # Candidate rows made up for the test: clean, taken keys, a broken rule, a null and an orphan.
-    cand = frame(spark, "order_lines", [line(2, 1, 2, 1, 1), line(1, 1, 2, 1, 1), line(3, 1, 1, 2, 1),
-                                        line(4, 1, 2, 0, 1), {"order_item_id": 5, "order_id": None},
-                                        line(6, 7, 1, 1, 1), line(7, 1, 2, 1, 1)])
-    got = {r["order_item_id"]: (r["sqlstate"], r["constraint_name"])
-           for r in I.guarded_insert(shop, "order_lines", cand, ["order_item_id"]).collect()}
-    assert got == {2: (None, None), 1: ("23505", "order_items_pkey"), 3: ("23505", "order_items_order_product_key"),
-                   4: ("23514", "order_items_quantity_positive"), 5: ("23502", "order_id"),
-                   6: ("23503", "order_items_order_id_fkey"), 7: ("23505", "order_items_order_product_key")}
-
-
 def test_estimated_buyers_lie_within_five_percent(spark, data_root):
     from pyspark.sql import functions as F
     from stockroom.sources.tables import load_shop
@@ -147,22 +145,3 @@ def test_unique_check_finds_repeated_line_ids(spark):
     t["order_lines"] = [line(1, 1, 1, 2, 1), line(1, 2, 1, 2, 1), line(3, 3, 1, 2, 1), line(3, 3, 1, 2, 1)]
     found = [(r["constraint_name"], r["key_value"], r["rows"]) for r in integrity.check_unique(make_shop(spark, **t)).collect()]
     assert found == [("order_items_pkey", "1", 2)]
-
-
-def test_rejected_candidate_holds_no_key(spark):
-    from stockroom.operators import integrity
-
-    t = catalog(2)
-    t["purchase_orders"] = [order(1, "paid", at(2025, 3, 2))]
-    t["order_lines"] = [line(9, 1, 2, 1, 1)]
-    shop = make_shop(spark, **t)
-    rows = make_shop(spark, order_lines=[line(5, 77, 1, 1, 1), line(5, 1, 1, 1, 1)])["order_lines"]
-    got = {r["order_id"]: (r["accepted"], r["sqlstate"])
-           for r in integrity.guarded_insert(shop, "order_lines", rows, ["order_item_id", F_desc("order_id")]).collect()}
-    assert got == {77: (False, "23503"), 1: (True, None)}
-
-
-def F_desc(column):
-    from pyspark.sql import functions as F
-
-    return F.col(column).desc()
