@@ -21,6 +21,9 @@ def test_generated_shop_is_clean_and_reproducible(spark):
     assert I.audit_order_totals(shop).count() == 0
     assert I.audit_reservations(shop).count() == 0
     assert I.audit_history(shop).count() == 0
+    assert I.audit_transitions(shop).count() == 0 and I.audit_status_consistency(shop).count() == 0
+    share = {r.status: r["count"] / 600 for r in shop["purchase_orders"].groupBy("status").count().collect()}
+    assert share["delivered"] > 0.8 and 0 < share["cancelled"] < 0.12
     again = G.generate_dataset(spark, sizes, seed=5)
     for name in ("purchase_orders", "order_lines", "stock_levels"):
         assert shop[name].exceptAll(again[name]).count() == 0
