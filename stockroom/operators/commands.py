@@ -136,12 +136,21 @@ def reserve_outcome_columns(outcomes: DataFrame) -> DataFrame:
     return outcomes.select("request_seq", "ok", "sqlstate", F.col("remaining").cast("int").alias("remaining"))
 
 
-def apply_reservations(shop: Shop, outcomes: DataFrame) -> DataFrame:
+def moved_stock(shop: Shop, moves: DataFrame, only_changed: bool = False) -> DataFrame:
+    """Stock rows after ``moves`` (stock key, ``reserved_delta``, ``on_hand_delta``): all, or only those that moved."""
+    s = shop.clean("stock_levels").join(moves.select(*KEY, "reserved_delta", "on_hand_delta"), KEY, "inner" if only_changed else "left")
+    after = lambda units, delta: (F.col(units) + F.coalesce(delta, F.lit(0))).cast("int").alias(units)
+    return s.select(*KEY, after("quantity_on_hand", "on_hand_delta"), after("quantity_reserved", "reserved_delta"))
+
+
+def reserved_units(lines: DataFrame) -> DataFrame:
+    """Moves of stock that reserving ``quantity`` units of each line makes."""
+    return lines.groupBy(*KEY).agg(F.sum("quantity").alias("reserved_delta"), F.lit(0).alias("on_hand_delta"))
+
+
+def apply_reservations(shop: Shop, outcomes: DataFrame, only_changed: bool = False) -> DataFrame:
     """New stock table: reserved units rise by the accepted requests of each key."""
-    delta = (outcomes.filter("ok").groupBy(*KEY).agg(F.sum("quantity").alias("_d")))
-    s = shop.clean("stock_levels").join(delta, KEY, "left")
-    return s.select(*KEY, "quantity_on_hand",
-                    (F.col("quantity_reserved") + F.coalesce("_d", F.lit(0))).cast("int").alias("quantity_reserved"))
+    return moved_stock(shop, reserved_units(outcomes.filter("ok")), only_changed)
 
 
 # ---------------------------------------------------------------------------------------
@@ -325,26 +334,17 @@ def stock_effects(shop: Shop, outcomes: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("effect") == "ship", q).otherwise(0)).alias("shipped_units"))
 
 
-def apply_stock_effects(shop: Shop, effects: DataFrame) -> DataFrame:
-    s = shop.clean("stock_levels").join(effects.select(*KEY, "reserved_delta", "on_hand_delta"), KEY, "left")
-    return s.select(*KEY,
-                    (F.col("quantity_on_hand") + F.coalesce("on_hand_delta", F.lit(0))).cast("int")
-                    .alias("quantity_on_hand"),
-                    (F.col("quantity_reserved") + F.coalesce("reserved_delta", F.lit(0))).cast("int")
-                    .alias("quantity_reserved"))
-
-
 def final_statuses(outcomes: DataFrame) -> DataFrame:
     """Each changed order's status after the batch (its last accepted request)."""
     return (outcomes.filter("ok").groupBy("order_id")
             .agg(F.max_by("new_status", "request_seq").alias("new_status")))
 
 
-def merge_statuses(shop: Shop, finals: DataFrame) -> DataFrame:
-    o = shop["purchase_orders"].join(finals, "order_id", "left")
-    cols = [F.coalesce("new_status", "status").alias("status") if c == "status" else F.col(c)
-            for c in shop["purchase_orders"].columns]
-    return o.select(*cols)
+def changed_orders(shop: Shop, finals: DataFrame) -> DataFrame:
+    """The orders of ``finals`` (order_id, new_status) with their new status."""
+    orders = shop["purchase_orders"]
+    return orders.join(finals, "order_id").select(
+        *[F.col("new_status").alias("status") if c == "status" else F.col(c) for c in orders.columns])
 
 
 def change_rows(outcomes: DataFrame) -> DataFrame:

@@ -88,3 +88,24 @@ def test_published_version_replaces_the_one_before(spark, data_root):
     second = latest_version(spark, published_root(spark))
     assert second > first
     assert read_version(spark, second)["purchase_orders"].count() == rows["purchase_orders"]
+
+
+def test_changed_rows_replace_older_ones_and_compact_away(spark, tmp_path, monkeypatch):
+    from stockroom.sources import snapshot
+
+    monkeypatch.setattr(snapshot, "MOST_PARTS", 3)
+    root = f"{tmp_path}/shop"
+    stock = lambda rows: make_shop(spark, stock_levels=[
+        {"product_id": p, "warehouse_id": 1, "quantity_on_hand": n, "quantity_reserved": 0} for p, n in rows.items()])["stock_levels"]
+    now = {p: 0 for p in range(20)}
+    path = write_version(spark, root, {"stock_levels": stock(now), "depots": make_shop(spark, **catalog(2))["depots"]}, version="00")
+    for i in range(1, 9):
+        some = {p: i for p in range(i, 20, i + 1)}
+        now |= some | {100 + i: i}
+        path = write_version(spark, root, {}, version=f"{i:02d}", base=path, changes={"stock_levels": stock(some)},
+                             appends={"stock_levels": stock({100 + i: i})})
+    units = lambda version: {r.product_id: r.quantity_on_hand for r in read_version(spark, version)["stock_levels"].collect()}
+    assert units(path) == now and len(snapshot.table_changes(spark, path)["stock_levels"]) <= 3
+    merged = snapshot.compact(spark, root)
+    assert merged != path and units(merged) == now and snapshot.table_changes(spark, merged) == {}
+    assert read_version(spark, merged)["depots"].count() == 3 and snapshot.compact(spark, root) == merged

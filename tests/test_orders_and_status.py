@@ -154,7 +154,7 @@ def test_status_changes_match_serial_model(spark):
     got = {r["request_seq"]: (r["ok"], r["sqlstate"], r["previous_status"]) for r in outcomes.collect()}
     want, final_stock = serial_status(orders, lines, stock, reqs)
     assert got == want
-    new_stock = C.apply_stock_effects(shop, C.stock_effects(shop, outcomes)).collect()
+    new_stock = C.moved_stock(shop, C.stock_effects(shop, outcomes)).collect()
     assert {(r["product_id"], r["warehouse_id"]): (r["quantity_on_hand"], r["quantity_reserved"])
             for r in new_stock} == final_stock
 
