@@ -61,6 +61,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("lines", T.ArrayType(T.StructType([
             T.StructField("sku", T.StringType(), True),
             T.StructField("quantity", T.IntegerType(), True)]), True), True)),
+    "stock_at_close": _s(
+        ("day", T.DateType(), False), ("warehouse_id", T.LongType(), False), ("units_on_hand", T.LongType(), False),
+        ("units_reserved", T.LongType(), False), ("open_orders", T.LongType(), False)),
 }
 
 # Schemas are declared non-null where the shop's rules demand it; files are read with

@@ -101,6 +101,28 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return path
 
 
+def write_versions(spark: SparkSession, root: str, versions: dict[int, str], appends: dict[str, DataFrame],
+                   changes: dict[str, DataFrame], base: str) -> None:
+    """Write several versions, each extending the one before, from rows that name theirs in ``period``.
+
+    ``versions`` gives the version id of each period, in order. All rows are written in one pass per
+    table; then each version gets its marker, so readers see the versions appear one by one.
+    """
+    attempt = f"{root}/rows-{uuid.uuid4().hex}"
+    parts, changed = table_parts(spark, base), table_changes(spark, base)
+    folders = {}
+    for into, tables in ((parts, appends), (changed, changes)):
+        for name, rows in tables.items():
+            path = f"{attempt}/{name}{'.changed' if into is changed else ''}.parquet"
+            rows.repartition("period").write.partitionBy("period").parquet(path)
+            folders[path] = (into, name, set(list_dirs(spark, path)))
+    for period, version in versions.items():
+        for path, (into, name, written) in folders.items():
+            if f"period={period}" in written:
+                into[name] = [*into.get(name, []), f"{path}/period={period}"]
+        write_marker(spark, f"{root}/v={version}/{MARKER}", json.dumps({"parts": parts, "changes": changed}, sort_keys=True))
+
+
 def newest_rows(spark: SparkSession, name: str, changes: list[str]) -> DataFrame:
     """The newest of the changed rows of each key; later folders hold newer rows."""
     rows = None
