@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..errors import ShopError
+from ..functions.columns import utc_instant
+from ..functions.ids import max_id
 from ..operators import maintenance as M
-from ..sources.snapshot import write_version
+from ..operators import updates as U
+from ..sources.snapshot import published_root, write_version
 from .common import materialize, run_dir, shop_of
 
 
@@ -66,6 +69,31 @@ def purge_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                     M.purge_cancelled_orders(shop_of(spark, data_dir), "2024-01-01T00:00:00Z"))
 
 
+def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete finished orders from before 2025 and master data no longer needed; publish the changed tables as one version."""
+    shop = shop_of(spark, data_dir)
+    done = U.retention_purge(shop, utc_instant("2025-01-01T00:00:00Z"))
+    report = materialize(done.report, f"{run_dir(spark, 'retention_purge')}/report.parquet")
+    write_version(spark, published_root(spark), {table: done.shop[table] for table in sorted(done.changed)}, base=data_dir)
+    return report
+
+
+def clean_shop_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair badly written values; publish the updated rows with a history row per changed status, write refused updates."""
+    shop = shop_of(spark, data_dir)
+    out = run_dir(spark, "clean_shop_values")
+    report, changed = U.clean_shop_values(shop)
+    report = materialize(report, f"{out}/report.parquet")
+    report.filter(~F.col("ok")).write.parquet(f"{out}/rejects.parquet")
+    moved = (changed["purchase_orders"].select("order_id", F.col("status").alias("new_status"))
+             .join(shop["purchase_orders"].select("order_id", F.col("status").alias("old_status")), "order_id"))
+    # One new row per order: the largest history id plus the order id is new and unique.
+    history = moved.select((F.lit(max_id(shop["status_history"], "history_id")) + F.col("order_id")).alias("history_id"), "order_id",
+                           "old_status", "new_status", F.current_timestamp().alias("changed_at"))
+    write_version(spark, published_root(spark), {}, appends={"status_history": history}, changes=changed, base=data_dir)
+    return report
+
+
 def backfill_creation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the missing creation rows; the new ids are written once and then reused."""
     shop = shop_of(spark, data_dir)
