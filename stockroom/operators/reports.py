@@ -133,11 +133,12 @@ def order_units(shop: Shop, orders: DataFrame) -> DataFrame:
             .withColumn("line_count", F.coalesce("line_count", F.lit(0).cast("long"))))
 
 
-def customer_orders(shop: Shop) -> DataFrame:
-    """Every known customer's orders, newest first, with status, stored total and units."""
+def customer_orders(shop: Shop, customers: DataFrame | None = None) -> DataFrame:
+    """Every known customer's orders, or those of ``customers``, newest first, with status, stored total and units."""
+    customers = shop["shoppers"] if customers is None else customers
     orders = (shop["purchase_orders"]
               .select("order_id", "customer_id", "status", "total_amount", "created_at")
-              .join(shop["shoppers"].select("customer_id"), "customer_id", "left_semi"))
+              .join(customers.select("customer_id"), "customer_id", "left_semi"))
     withunits = order_units(shop, orders)
     out = bucketed_rank(withunits, ["customer_id"],
                         [F.col("created_at").desc(), F.col("order_id").desc()],
@@ -145,6 +146,20 @@ def customer_orders(shop: Shop) -> DataFrame:
     return out.select("customer_id", "rank", "order_id", "status", "total_amount", "item_count", "created_at")
 
 
+def requested_customer_orders(shop: Shop, asked: DataFrame) -> DataFrame:
+    """Answer order-list requests for many customers (``customer_id``) at once.
+
+    A null id (22023) and an unknown one (P0002) give one row each, a customer without orders none.
+    """
+    ids = asked.select("customer_id").distinct()
+    known = shop["shoppers"].select("customer_id")
+    found = customer_orders(shop, known.join(ids, "customer_id", "left_semi"))
+    refused = ids.join(known, "customer_id", "left_anti").select(
+        "customer_id", F.lit(False).alias("ok"), F.when(F.col("customer_id").isNull(), "22023").otherwise("P0002").alias("sqlstate"))
+    return found.select("customer_id", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("sqlstate"), "rank", "order_id", "status",
+                        "total_amount", "item_count", "created_at").unionByName(refused, allowMissingColumns=True)
+
+
 def customer_orders_lookup(shop: Shop, customer_id: int | None = 1) -> DataFrame:
     """Orders of one customer, newest first; P0002 if the customer does not exist."""
     if customer_id is None:
@@ -565,6 +580,17 @@ SELECT customer_id,
 FROM ({ORDER_UNITS_SQL}) o WHERE customer_id IN (SELECT customer_id FROM shoppers)
 """
 
+REQUESTED_CUSTOMER_ORDERS_SQL = f"""
+WITH asked AS (SELECT DISTINCT customer_id FROM command_log WHERE kind = 'create_order')
+SELECT customer_id, true AS ok, NULL AS sqlstate,
+       ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY created_at DESC, order_id DESC)::INT AS rank,
+       order_id, status, total_amount, item_count, created_at
+FROM ({ORDER_UNITS_SQL}) o WHERE customer_id IN (SELECT customer_id FROM asked) AND customer_id IN (SELECT customer_id FROM shoppers)
+UNION ALL
+SELECT customer_id, false, CASE WHEN customer_id IS NULL THEN '22023' ELSE 'P0002' END, NULL, NULL, NULL, NULL, NULL, NULL
+FROM asked a WHERE NOT EXISTS (SELECT 1 FROM shoppers s WHERE s.customer_id = a.customer_id)
+"""
+
 CUSTOMER_ORDERS_LOOKUP_SQL = f"""
 SELECT ROW_NUMBER() OVER (ORDER BY created_at DESC, order_id DESC)::INT AS rank,
        order_id, status, total_amount, item_count, created_at

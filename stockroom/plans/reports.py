@@ -7,7 +7,9 @@ shop's dashboards and pages use; the operator functions accept others.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import planning as P
 from ..operators import reports as R
 from ..session import ensure_utc
 from ..sources.tables import load_shop
@@ -132,3 +134,24 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.heavy_hitter_products(_shop(spark, data_dir))
+
+
+def requested_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lists of all customers that order requests name, with rejects for null and unknown ids."""
+    shop = _shop(spark, data_dir)
+    return R.requested_customer_orders(shop, shop["command_log"].where(F.col("kind") == "create_order"))
+
+
+def plan_stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to move between warehouses so that short open orders can ship."""
+    return P.plan_stock_transfers(_shop(spark, data_dir))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most often bought with each product."""
+    return P.bought_together(_shop(spark, data_dir))
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of every product expected to be ordered in June 2026."""
+    return P.forecast_product_demand(_shop(spark, data_dir))
