@@ -69,6 +69,15 @@ def purge_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                     M.purge_cancelled_orders(shop_of(spark, data_dir), "2024-01-01T00:00:00Z"))
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge accounts that share an email but for its case; publish the accounts left and the orders that moved."""
+    change = M.merge_duplicate_customers(shop_of(spark, data_dir))
+    report = materialize(change.report, f"{run_dir(spark, 'merge_duplicate_customers')}/report.parquet")
+    write_version(spark, published_root(spark), {"shoppers": change.tables["shoppers"]}, base=data_dir,
+                  changes={"purchase_orders": change.tables["purchase_orders"]})
+    return report
+
+
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete finished orders from before 2025 and master data no longer needed; publish the changed tables as one version."""
     shop = shop_of(spark, data_dir)

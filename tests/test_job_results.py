@@ -12,12 +12,16 @@ from statistics import median
 
 import duckdb
 
+from stockroom.errors import ERROR_CLASSES
 from stockroom.operators import exports as E
 from stockroom.operators import integrity as I
 from stockroom.operators import loads as L
 from stockroom.operators import maintenance as M
 from stockroom.operators import reports as R
 from stockroom.operators.commands import direct_status_updates
+from stockroom.plans import commands as batches
+from stockroom.plans import loads as snapshots
+from stockroom.sources.snapshot import latest_version, published_root, read_version
 from stockroom.sources.tables import load_shop
 
 from .shopdata import D, T0, catalog, customers, make_shop, ts
@@ -189,3 +193,75 @@ def test_estimates_lie_within_their_bounds(spark, data_root):
                                 GROUP BY 1""").fetchall())
     often = {p: u for p, u in units.items() if u > 0.01 * sum(units.values())}
     assert {r.product_id: r.units for r in R.heavy_hitter_products(shop).collect()} == often
+
+
+def test_catalogue_feeds_are_matched_or_rejected(spark):
+    t = catalog(2)
+    t["product_categories"] += [{"category_id": i, "name": name, "created_at": T0} for i, name in ((2, "Twice"), (3, "Twice"), (4, "outdoor"))]
+    t["depots"].append({**t["depots"][0], "warehouse_id": 9, "code": "WH02"})
+    # Made-up feed rows: (ref, category, SKU, name, price) and (ref, SKU, depot code, units).
+    products = [(1, "Outdoor", "A-1", "Jar", 5), (2, "outdoor", "A-2", "Jar", 5), (3, "Twice", "A-3", "Jar", 5), (4, None, "A-4", "Jar", 5),
+                (5, "Outdoor", "a-5", "Jar", 5), (6, "Outdoor", "A-6", "  ", 5), (7, "Outdoor", "A-7", "Jar", 5), (8, "outdoor", "A-7", "Jar", 5),
+                (9, "Outdoor", "A-2x", "Jar", 5), (10, "none", "A-1", "Jar", 5)]
+    stock = [(11, "A-1", "WH01", 4), (12, "A-7", "WH01", 4), (13, None, "WH01", 4), (14, "A-1", "WH02", 4), (15, "A-1", "WH03", -1),
+             (16, "A-2", "WH03", 4), (17, "A-2", "WH03", 5), (18, "A-2", "WH01", 0), (19, "A-1", "wh01", 4)]
+    feed = spark.createDataFrame([(*p[:4], None, D(p[4]), True) for p in products],
+                                 "ref long, category string, sku string, name string, description string, price decimal(12,2), is_active boolean")
+    done = L.import_catalogue(make_shop(spark, **t), feed, spark.createDataFrame(stock, "ref long, sku string, warehouse_code string, quantity_on_hand int"))
+    assert {r.ref: r.reason for r in done.outcomes.collect()} == {
+        1: None, 2: None, 3: "category", 4: "category", 5: "rule", 6: "rule", 7: "duplicate", 8: "duplicate", 9: "rule", 10: "category",
+        11: None, 12: "product", 13: "product", 14: "warehouse", 15: "rule", 16: "duplicate", 17: "duplicate", 18: None, 19: "warehouse"}
+    # Existing products are 1 and 2, so new ids start at 3.
+    assert sorted((r.product_id, r.sku, r.category_id, r.created_at is None) for r in done.products.collect()) == [(3, "A-1", 1, False), (4, "A-2", 4, False)]
+    assert sorted(map(tuple, done.stock.collect())) == [(3, 1, 4, 0), (4, 1, 0, 0)]
+
+
+def test_merged_accounts_hand_over_their_orders(spark):
+    people = [{"customer_id": i, "email": e, "first_name": "A", "last_name": "B", "created_at": T0}
+              for i, e in enumerate(["É@x.test", "é@X.test", "bad", "BAD", "b@x.test ", "é@x.TEST"], start=1)]
+    done = M.merge_duplicate_customers(make_shop(spark, shoppers=people, purchase_orders=[{**order(i), "customer_id": c} for i, c in ((1, 1), (2, 6), (3, 6), (4, 4))]))
+    assert sorted(map(tuple, done.report.collect())) == [(2, 1, 0), (6, 1, 2)]
+    assert sorted(r.customer_id for r in done.tables["shoppers"].collect()) == [1, 3, 4, 5]
+    assert sorted((r.order_id, r.customer_id) for r in done.tables["purchase_orders"].collect()) == [(2, 1), (3, 1)]
+
+
+def stored(shop, folder):
+    """Write a small shop's tables as a data folder."""
+    for name in ("product_categories", "catalog_products", "depots", "stock_levels", "shoppers", "purchase_orders", "order_lines", "status_history",
+                 "command_log", "api_payloads", "staged_orders"):
+        shop[name].write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_order_batch_publishes_orders_with_their_creation(spark, tmp_path, monkeypatch):
+    tables = catalog(2, price=4) | {"shoppers": customers(1), "purchase_orders": [order(7)], "order_lines": [line(70, 7)], "status_history": [change(9, 7, None, "paid")]}
+    tables["stock_levels"] = [{"product_id": 1, "warehouse_id": 1, "quantity_on_hand": 5, "quantity_reserved": 1}]
+    items = lambda units: json.dumps([{"product_id": 1, "quantity": units}])
+    tables["command_log"] = [command(s, "create_order", customer_id=1, warehouse_id=1, items=items(q)) for s, q in ((1, 3), (2, 3), (3, 1))]
+    data = stored(make_shop(spark, **tables), tmp_path / "shop")
+    monkeypatch.setattr(batches, "run_dir", lambda spark, job: str(tmp_path / job))
+    new = {r.request_seq: r.order_id for r in batches.create_orders_batch(spark, data).collect() if r.ok}
+    assert set(new) == {1, 3} and min(new.values()) > 7
+    after = read_version(spark, latest_version(spark, str(tmp_path / "create_orders_batch" / "snapshot")))
+    history = {r.order_id: tuple(r)[2:] for r in after["status_history"].collect() if r.order_id != 7}
+    assert history == {o: (None, "pending", ts(s).replace(tzinfo=None)) for s, o in new.items()}
+    assert len({r.history_id for r in after["status_history"].collect()}) == 3
+    assert [tuple(r) for r in after["stock_levels"].collect()] == [(1, 1, 5, 5)]
+    assert {r.order_id: (r.quantity, r.unit_price) for r in after["order_lines"].collect()} == {7: (1, D(10)), new[1]: (3, D(4)), new[3]: (1, D(4))}
+
+
+def test_outcome_classes_count_every_request_once(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    outcomes = {"reserve": batches.reserve_stock_batch, "create_order": batches.create_orders_batch, "set_status": batches.status_change_batch}
+    counted = Counter((kind, "OK" if r.ok else ERROR_CLASSES.get(r.sqlstate, "INTERNAL_ERROR"))
+                      for kind, batch in outcomes.items() for r in batch(spark, data).collect())
+    assert {(r.kind, r.error_class): r.requests for r in batches.classify_outcomes(spark, data).collect()} == counted
+
+
+def test_loaded_snapshot_drops_copies_only(spark, data_root):
+    data = f"{data_root}/odd"
+    count = lambda table, what: duckdb.sql(f"SELECT COUNT(*) FROM (SELECT {what} * FROM '{data}/{table}.parquet')").fetchall()[0][0]
+    found = {r.table_name: (r.rows_read, r.rows_kept) for r in snapshots.load_snapshot(spark, data).collect()}
+    assert found == {table: (count(table, ""), count(table, "DISTINCT")) for table in found} and len(found) == 11
+    version = read_version(spark, latest_version(spark, published_root(spark)))
+    assert version["order_lines"].count() == found["order_lines"][1]
