@@ -6,6 +6,8 @@ what is left.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ from stockroom.llm.common import materialize, prepare, read_table
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def beside_input(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after ``work``, which reads and may change ``doc_id``, ``text`` and ``lang`` and may add any others."""
+    aside = {c: f"input_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "lang")}
+    return work(docs.withColumnsRenamed(aside)).select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or of no clear language.
 
@@ -25,34 +33,36 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
     model = language.learn_languages(docs.where(~language.in_fold("doc_id", 4, 2) & F.col("doc_id").isNotNull()))
     if not model.languages:
         return docs.where(language.has_letters("text"))
-    judged = language.with_language(docs, model)
-    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    return beside_input(docs, lambda d: language.with_language(d, model).where(
+        (F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; documents without id all stay.
+    """Keep one document of each near-duplicate group, the one with the smallest id; rows without id come last.
 
-    Of rows that repeat an id and a text one stays.
+    Rows are judged one by one, so a repeated id loses no text that is unique.
     """
     prepare(spark)
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    first_copy = docs.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return first_copy.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    # Numbers must not change when a task runs again, so they are written with their rows.
+    rows = materialize(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered_documents")
+    groups = simhash.near_duplicate_groups(rows.select("row", "doc.text"), doc_id="row", shingle_words=4, max_bits=4)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = contamination.with_benchmark_spans(docs, read_table(spark, data_dir, "benchmark"))
-    return found.where(F.size("benchmark_spans") == 0).select(docs.columns)
+    items = read_table(spark, data_dir, "benchmark")
+    return beside_input(docs, lambda d: contamination.with_benchmark_spans(d, items).where(F.size("benchmark_spans") == 0))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets; ``n_chars`` follows the new text."""
     prepare(spark)
-    found = personal_data.with_personal_data(docs, personal_data.learn_candidates(docs))
-    return (found.withColumn("text", personal_data.masked())
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    learnt = personal_data.learn_candidates(docs)
+    masked = beside_input(docs, lambda d: personal_data.with_personal_data(d, learnt).withColumn("text", personal_data.masked()))
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
