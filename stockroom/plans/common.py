@@ -16,7 +16,7 @@ def shop_of(spark: SparkSession, data_dir: str) -> Shop:
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back.
 
-    Used after an ordered fold or an id assignment: later steps read the written result
+    Used after settling requests or assigning ids: later steps read the written result
     instead of recomputing it, which cuts the lineage and keeps every derived table
     consistent with the same outcomes even if executors are lost.
     """
