@@ -37,3 +37,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def utf8(column: str):
     """A text column as its UTF-8 bytes, null as empty."""
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it; for helper columns beside those of a caller."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

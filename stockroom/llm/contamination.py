@@ -3,99 +3,167 @@
 An item is a set of windows of ``window`` consecutive words. A document can only hold a window
 whose words it all holds, so one word per window is enough to find candidates: its rarest by
 document frequency. Each occurrence of that word fixes where the window would lie; windows that
-would reach over the document's ends are ruled out and the rest are compared word for word.
-Documents are scanned once for the frequencies and once for the windows, and never shuffled.
+would reach over the document's ends are ruled out, and the rest meet the benchmark's windows in
+a join on their words, which keeps exact matches only.
+
+Tasks hold tables of a fixed size whatever the benchmark's: words and windows are counted and
+looked up by hash, and a collision costs a candidate that the join then refuses. Documents stay
+where they are; only candidate windows move.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from .common import materialize, utf8
+from .common import materialize, unused_name, utf8
 
 # Lower-cases A-Z, keeps a-z, 0-9 and every byte of non-ASCII characters, turns the rest into spaces.
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
-# Items are looked for in blocks of at most this many bytes of text, the bound of what tasks hold.
-BLOCK_BYTES = 16 << 20
+# Words are told apart by this many hash values where only their rarity matters.
+BINS = 1 << 18
+# Size of the filter that tells which windows the benchmark may hold, 16 MB.
+FILTER_BITS = 1 << 27
+ROWS_AT_ONCE = 20_000
 
 
 def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
-def _document_frequencies(docs: DataFrame, text: str, vocabulary: frozenset[bytes]) -> dict[bytes, int]:
-    """In how many documents each word of ``vocabulary`` occurs; the result is as small as the vocabulary."""
+def _bins(words: list[bytes] | set[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, words), np.int64, len(words)) % BINS
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(rows, ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
+
+
+def _bins_in_use(texts: DataFrame) -> np.ndarray:
+    """Which bins the words of ``texts`` fall into; ``texts`` has one binary column."""
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(BINS, bool)
+        for batch in batches:
+            for text in batch.column(0):
+                found[_bins(set(words_of(text.as_py())))] = True
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(found))], ["bin"])
+
+    in_use = np.zeros(BINS, bool)
+    in_use[texts.mapInArrow(used, "bin long").distinct().toArrow()["bin"].to_numpy()] = True
+    return in_use
+
+
+def _document_frequencies(texts: DataFrame, in_use: np.ndarray) -> np.ndarray:
+    """Per bin in use, in how many texts its words occur, added up over the words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Counter()
+        found = np.zeros(BINS, np.int64)
         for batch in batches:
-            for document in batch.column(0).to_pylist():
-                found.update(vocabulary.intersection(words_of(document)))
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())],
-                                         ["word", "n"])
+            for text in batch.column(0):
+                np.add.at(found, _bins(set(words_of(text.as_py()))), 1)
+        held = np.flatnonzero(found * in_use)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(found[held])], ["bin", "n"])
 
-    counted = docs.select(utf8(text)).mapInArrow(count, "word binary, n long")
-    return {bytes(r.word): r.n for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    counted = texts.mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(BINS, np.int64)
+    frequency[counted["bin"].to_numpy()] = counted["n"].to_numpy()
+    return frequency
 
 
-@dataclass
-class WindowIndex:
-    """Where windows lie around their rarest word, and which items hold each window.
+def _filter_bit(window: bytes) -> int:
+    return xxh64_intdigest(window) % FILTER_BITS
+
+
+def _windows(items: DataFrame, window: int, frequency: np.ndarray) -> DataFrame:
+    """Every window of the items (item, text) with its length, its rarest word's bin and offset, and its filter bit.
 
-    A word has at most one place per offset and window length, however many windows share it.
+    Windows with a word that no document holds are left out.
     """
-    places: dict[bytes, set[tuple[int, int]]]  # rarest word: its offset in a window, the window's length
-    holders: dict[tuple[bytes, ...], set[str]]
-
-
-def _index(items: list[tuple[str, list[bytes]]], window: int, frequency: dict[bytes, int]) -> WindowIndex:
-    places, holders = defaultdict(set), defaultdict(set)
-    for item, words in items:
-        for start in range(max(1, len(words) - window + 1)):
-            part = tuple(words[start:start + window])
-            rarest = min(range(len(part)), key=lambda i: (frequency.get(part[i], 0), part[i]))
-            if frequency.get(part[rarest], 0):
-                places[part[rarest]].add((rarest, len(part)))
-                holders[part].add(item)
-    return WindowIndex(dict(places), dict(holders))
-
-
-def occurrences(words: list[bytes], index: WindowIndex) -> list[dict]:
-    """Spans (item_id, start, end) of ``words`` that windows of the index cover, merged per item."""
-    covered = defaultdict(list)
-    for at, word in enumerate(words):
-        for offset, length in index.places.get(word, ()):
-            start, end = at - offset, at - offset + length
-            if start >= 0 and end <= len(words):
-                for item in index.holders.get(tuple(words[start:end]), ()):
-                    covered[item].append((start, end))
-    spans = []
-    for item, found in covered.items():
-        upto = -1
-        for start, end in sorted(found):
-            if start > upto:
-                spans.append({"item_id": item, "start": start, "end": end})
-            spans[-1]["end"] = upto = max(end, upto)
-    return spans
-
-
-def _scan(index: WindowIndex):
-    """Column function from a text to its number of words and its spans."""
-    span = pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    kind = pa.struct([("n_words", pa.int32()), ("spans", pa.list_(span))])
-
-    @F.arrow_udf("n_words int, spans array<struct<item_id: string, start: int, end: int>>")
-    def scanned(documents: pa.Array) -> pa.Array:
-        split = map(words_of, documents.to_pylist())
-        return pa.array([{"n_words": len(words), "spans": occurrences(words, index)} for words in split], kind)
-
-    return scanned
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for item, text in zip(*batch.columns):
+                if not (words := words_of(text.as_py())):
+                    continue
+                length, bins = min(window, len(words)), _bins(words)
+                rarest = np.lib.stride_tricks.sliding_window_view(frequency[bins], length).argmin(axis=1)
+                for start, offset in enumerate(rarest.tolist()):
+                    if frequency[bins[start + offset]]:
+                        part = b" ".join(words[start:start + length])
+                        yield item.as_py(), part, length, bins[start + offset], offset, _filter_bit(part)
+
+    schema = pa.schema([("item", pa.string()), ("words", pa.binary()), ("length", pa.int32()), ("bin", pa.int32()),
+                        ("offset", pa.int32()), ("bit", pa.int32())])
+    return items.select("item", "text").mapInArrow(
+        lambda batches: _in_batches(cut(batches), schema),
+        "item string, words binary, length int, bin int, offset int, bit int").distinct()
+
+
+@dataclass
+class Places:
+    """Where windows of the benchmark may lie in a text; its size does not depend on the benchmark's."""
+    offsets: dict[int, tuple[np.ndarray, np.ndarray]]  # window length: least and greatest offset of the rarest word, per bin
+    filter: np.ndarray
+
+    def candidates(self, words: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
+        """Start, end and words of the windows of a text that the benchmark may hold."""
+        bins = _bins(words)
+        for length, (least, greatest) in self.offsets.items():
+            at = np.flatnonzero(greatest[bins] >= 0)
+            low, high = least[bins[at]], greatest[bins[at]]
+            starts = [at[(low <= offset) & (offset <= high)] - offset for offset in range(high.max(initial=-1) + 1)]
+            starts = np.unique(np.concatenate([at[:0], *starts]))
+            for start in starts[(starts >= 0) & (starts + length <= len(words))].tolist():
+                part = b" ".join(words[start:start + length])
+                bit = _filter_bit(part)
+                if self.filter[bit >> 3] >> (bit & 7) & 1:
+                    yield start, start + length, part
+
+
+def _places(windows: DataFrame) -> Places:
+    offsets = {}
+    ranges = windows.groupBy("length", "bin").agg(F.min("offset").alias("least"), F.max("offset").alias("greatest")).toArrow()
+    lengths, bins, least, greatest = (ranges[c].to_numpy() for c in ("length", "bin", "least", "greatest"))
+    for length in np.unique(lengths).tolist():
+        these = lengths == length
+        offsets[length] = np.zeros(BINS, np.int16), np.full(BINS, -1, np.int16)
+        offsets[length][0][bins[these]], offsets[length][1][bins[these]] = least[these], greatest[these]
+    octets = windows.groupBy(F.expr("bit >> 3").alias("at")).agg(F.expr("bit_or(1 << (bit & 7))").alias("bits")).toArrow()
+    held = np.zeros(FILTER_BITS >> 3, np.uint8)
+    held[octets["at"].to_numpy()] = octets["bits"].to_numpy()
+    return Places(offsets, held)
+
+
+def _spans(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per text (key, text) that holds windows, its key and ``spans``: array of (item_id, start, end), merged per item."""
+    places = _places(windows)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for key, text in zip(*batch.columns):
+                for start, end, part in places.candidates(words_of(text.as_py())):
+                    yield key.as_py(), start, end, part
+
+    schema = pa.schema([("key", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.binary())])
+    candidates = texts.mapInArrow(lambda batches: _in_batches(find(batches), schema), "key string, start int, end int, words binary")
+    # Copies of a text have one key and count once from here on.
+    hits = candidates.join(windows.select("words", "item"), "words").select("key", "item", "start", "end").distinct()
+    in_order = Window.partitionBy("key", "item").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = hits.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1)).withColumn("span", F.sum("opens").over(in_order))
+    merged = apart.groupBy("key", "item", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return merged.groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("item").alias("item_id"), "start", "end"))).alias("spans"))
 
 
 def with_benchmark_spans(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -104,24 +172,24 @@ def with_benchmark_spans(docs: DataFrame, items: DataFrame, text: str = "text",
 
     Columns of these names are replaced. A span is covered by windows of one item. Items of fewer
     words than a window are one window; null texts and texts without words hold nothing and match nothing; an item id
-    may repeat, its texts then count as one item.
+    may repeat, its texts then count as one item. Spans of items without id have a null ``item_id``.
     """
     wanted = items.select(F.col(item_id).cast("string").alias("item"), utf8(item_text).alias("text")).distinct()
-    size = wanted.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    found = docs.withColumns({"n_words": F.lit(0), "benchmark_spans": F.expr(
-        "cast(array() as array<struct<item_id: string, start: int, end: int>>)")})
-    for block in range(blocks):
-        rows = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        texts = [(r.item, words) for r in rows if (words := words_of(bytes(r.text)))]
-        vocabulary = frozenset(word for _, words in texts for word in words)
-        index = _index(texts, window, _document_frequencies(docs, text, vocabulary) if texts else {})
-
-        found = found.withColumn("_scan", _scan(index)(utf8(text))).withColumns(
-            {"n_words": F.col("_scan.n_words"), "benchmark_spans": F.concat("benchmark_spans", "_scan.spans")}).drop("_scan")
-        if blocks > 1:
-            found = materialize(found, "contamination")
-    return found
+    digest = F.sha2(utf8(text), 256)
+    frequency = _document_frequencies(docs.select(utf8(text)), _bins_in_use(wanted.select("text")))
+    windows = materialize(_windows(wanted, window, frequency), "benchmark_windows")
+    # Written, so that the join below knows how few they are and leaves the documents in place.
+    spans = materialize(_spans(docs.select(digest.alias("key"), utf8(text).alias("text")), windows), "benchmark_spans")
+
+    @F.arrow_udf("int")
+    def counted(texts: pa.Array) -> pa.Array:
+        return pa.array([len(words_of(t.as_py())) for t in texts], pa.int32())
+
+    key, found = unused_name(docs, "text_digest"), unused_name(docs, "found_spans")
+    return (docs.withColumns({"n_words": counted(utf8(text)), key: digest})
+            .join(spans.select(F.col("key").alias(key), F.col("spans").alias(found)), key, "left")
+            .withColumn("benchmark_spans", F.coalesce(found, F.expr("cast(array() as array<struct<item_id: string, start: int, end: int>>)")))
+            .drop(key, found))
 
 
 def covered_words(spans: str):

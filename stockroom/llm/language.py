@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import utf8
+from .common import unused_name, utf8
 
 FEATURES = 1 << 14
 CHARACTERS_AT_ONCE = 1 << 20
@@ -157,8 +157,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
         return pa.array([{"lang": lang, "score": score} for lang, score in found],
                         pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
-    return (docs.withColumn("_found", predicted.asNondeterministic()(utf8(text)))
-            .withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found"))
+    found = unused_name(docs, "found")
+    return (docs.withColumn(found, predicted.asNondeterministic()(utf8(text)))
+            .withColumns({"lang_pred": F.col(found)["lang"], "lang_score": F.col(found)["score"]}).drop(found))
 
 
 def has_letters(text: str):

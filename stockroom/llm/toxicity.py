@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import materialize, utf8
+from .common import materialize, unused_name, utf8
 from .contamination import words_of
 
 BUCKETS = 1 << 20
@@ -239,5 +239,6 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         passage = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("evidence", pa.float64())])
         return pa.array(found, pa.struct([("score", pa.float64()), ("passages", pa.list_(passage))]))
 
-    return (docs.withColumn("_found", scored.asNondeterministic()(utf8(text)))
-            .withColumns({"toxicity": F.col("_found.score"), "toxic_passages": F.col("_found.passages")}).drop("_found"))
+    found = unused_name(docs, "found")
+    return (docs.withColumn(found, scored.asNondeterministic()(utf8(text)))
+            .withColumns({"toxicity": F.col(found)["score"], "toxic_passages": F.col(found)["passages"]}).drop(found))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import unused_name
+
 HASH_PREFIX_DIGITS = 8
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -72,9 +74,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     matched = (
         expressions.withColumn("short", short("digest")).join(filed.withColumn("short", short("rule_digest")), "short")
         .where("digest = rule_digest AND startswith(path, rule_path)"))
+    best = unused_name(pages, "best")
     rank = F.struct(F.length("rule_host") + F.length("rule_path"), F.expr("rule_verdict <=> 'block'"), "rule_verdict")
     decided = matched.groupBy("host", "path").agg(
-        F.max_by(F.struct(F.concat("rule_host", "rule_path").alias("rule"), "rule_verdict"), rank).alias("best"))
+        F.max_by(F.struct(F.concat("rule_host", "rule_path").alias("rule"), "rule_verdict"), rank).alias(best))
     return (parts.join(decided, ["host", "path"], "left")
-            .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.rule_verdict", F.lit(otherwise))})
-            .drop("best"))
+            .withColumns({"rule": F.col(best)["rule"], "verdict": F.coalesce(F.col(best)["rule_verdict"], F.lit(otherwise))})
+            .drop(best))
