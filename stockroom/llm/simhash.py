@@ -24,8 +24,6 @@ from .components import connected_components
 SEED = 42
 SEGMENTS = 32
 LOW_BITS = 0x5555555555555555
-# Blocks beyond max_bits that a pair is sure to agree on; more make cells smaller and more numerous.
-AGREEING_BLOCKS = 4
 SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -62,17 +60,22 @@ def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = 4
     return docs.withColumn("fingerprint", hashed(utf8(text)))
 
 
-def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+def near_fingerprints(prints: DataFrame, max_bits: int, agreeing_blocks: int = 4) -> DataFrame:
     """Pairs (a, b) of ids whose fingerprints differ in 1 to ``max_bits`` bits, each pair once.
 
-    ``prints`` has one row (id, fingerprint) per distinct fingerprint.
+    ``prints`` has one row (id, fingerprint) per distinct fingerprint. ``agreeing_blocks`` says in how many
+    blocks a cell's fingerprints agree. The pairs are the same for any value; more blocks make more rows and fewer
+    candidates. At 4 bits, 4 blocks give 70 rows a fingerprint, and one in 100,000 others is a candidate; 5 blocks give
+    126 rows and one in 245,000, 6 blocks 210 rows and one in 675,000.
     """
-    blocks = max_bits + AGREEING_BLOCKS
+    blocks = max_bits + agreeing_blocks
+    if not 0 < agreeing_blocks <= SEGMENTS - max_bits:
+        raise ValueError(f"agreeing_blocks must lie between 1 and {SEGMENTS - max_bits}")
     of_segment = [s * blocks // SEGMENTS for s in range(SEGMENTS)]
     masks = [_signed(sum(3 << (2 * s) for s in range(SEGMENTS) if of_segment[s] == b)) for b in range(blocks)]
     # A cell: the blocks it fixes, as bits, and the counts in them.
     cells = []
-    for chosen in combinations(range(blocks), AGREEING_BLOCKS):
+    for chosen in combinations(range(blocks), agreeing_blocks):
         kept = F.lit(_signed(sum(masks[b] for b in chosen)))
         cells.append(F.struct(F.lit(sum(1 << b for b in chosen)).alias("fixed"),
                               F.col("counts").bitwiseAND(kept).alias("cell")))
@@ -102,18 +105,18 @@ def _signed(bits: int) -> int:
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4,
-                          max_bits: int = 4) -> DataFrame:
+                          max_bits: int = 4, agreeing_blocks: int = 4) -> DataFrame:
     """One row (``doc_id``, ``fingerprint`` bigint, ``component_id``) per document.
 
     Documents link when their fingerprints differ in at most ``max_bits`` bits; a component is
     named by its smallest id. Equal fingerprints, however many, are one node of the search, so
     copies cost one row each. A null id keeps its row and never names a component unless the
-    component has no other id. An empty table gives an empty result.
+    component has no other id. An empty table gives an empty result. ``agreeing_blocks`` is as in ``near_fingerprints``.
     """
     prints = materialize(with_fingerprint(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), "text",
                                           shingle_words).select("id", "fingerprint"), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
-    groups = connected_components(near_fingerprints(nodes.where("id IS NOT NULL"), max_bits), "a", "b")
+    groups = connected_components(near_fingerprints(nodes.where("id IS NOT NULL"), max_bits, agreeing_blocks), "a", "b")
     named = (nodes.join(groups, F.col("id") == F.col("node"), "left")
              .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
     return prints.join(named, "fingerprint").select(F.col("id").alias(doc_id), "fingerprint", "component_id")

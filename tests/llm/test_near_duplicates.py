@@ -65,6 +65,16 @@ def test_simhash_groups_equal_a_comparison_of_all_pairs(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("agreeing_blocks", [1, 5])
+def test_finer_and_coarser_cells_find_the_same_fingerprints(spark, agreeing_blocks):
+    rng = random.Random(9)
+    prints = [rng.getrandbits(64) for _ in range(40)]
+    prints = sorted({p ^ sum(1 << b for b in rng.sample(range(64), k)) for p in prints for k in range(5)})
+    table = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)], "id long, fingerprint long")
+    found = [tuple(sorted(r)) for r in simhash.near_fingerprints(table, 4, agreeing_blocks).collect()]
+    assert sorted(found) == [(i, j) for i in range(len(prints)) for j in range(i + 1, len(prints)) if (prints[i] ^ prints[j]).bit_count() <= 4]
+
+
 def test_vector_links_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 16)  # so that a bucket of near copies spans several blocks
     rng = np.random.default_rng(1)
