@@ -8,10 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import distinct_lines, is_sold, utc_instant
+from ..functions.columns import MONEY_SUM, bucketed_rank, distinct_lines, is_sold, utc_instant
+from ..functions.running import running_totals
 from ..session import cut_lineage
 from ..sources.tables import Shop
-from .reports import LINE_COLS, open_demand
+from .reports import LINE_COLS, open_demand, product_sales, sold_lines
 
 # Products of an order are paired in blocks of about this many, so that a bulk order is no task of its own.
 PAIR_BLOCK = 32
@@ -64,6 +65,28 @@ def month_number(month: dt.date) -> int:
     return month.year * 12 + month.month
 
 
+def revenue_classes(shop: Shop) -> DataFrame:
+    """The catalogue ranked by revenue and sorted into classes for stock control.
+
+    Products are A while those ranked before them hold less than 80% of all revenue, B below 95%, else C; products without
+    revenue are C and have no share. Rank and running revenue are built in slices, so no task sorts the whole catalogue.
+    """
+    sales = product_sales(sold_lines(shop)).select("product_id", "revenue")
+    earned = cut_lineage(shop["catalog_products"].select("product_id").join(sales, "product_id", "left")
+                         .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM)))
+    total = earned.where("revenue > 0").agg(F.sum("revenue").cast(MONEY_SUM)).first()[0] or 0
+    # Sixteen bands per doubling of revenue; the many products without any are told apart by id.
+    band = F.expr("""struct(CASE WHEN revenue > 0 THEN floor(log2(revenue) * 16) WHEN revenue = 0 THEN -1000 ELSE -2000 END,
+                            if(revenue = 0, -floor(product_id / 65536), 0))""")
+    ranked = bucketed_rank(earned, [], [F.desc("revenue"), F.asc("product_id")], band, True)
+    summed = running_totals(ranked, [], "rank", {"before": F.greatest(F.col("revenue"), F.lit(0)) * 100})
+    before = (F.col("before").cast("decimal(20,0)") / 100).cast(MONEY_SUM)
+    kind = (F.when(F.col("revenue") <= 0, "C").when(before * 100 < F.lit(total) * 80, "A")
+            .when(before * 100 < F.lit(total) * 95, "B").otherwise("C"))
+    share = F.when(F.col("revenue") > 0, (before + F.col("revenue")).cast("double") / F.lit(total).cast("double"))
+    return summed.select("product_id", "revenue", "rank", share.alias("cumulative_share"), kind.alias("revenue_class"))
+
+
 def forecast_product_demand(shop: Shop, month: dt.date = dt.date(2026, 6, 1), learn_months: int = 12, look_back: int = 12) -> DataFrame:
     """Units of every product that customers will order in a month, from the orders before it.
 
@@ -114,3 +137,20 @@ p AS (SELECT x.product_id, y.product_id AS companion_id, COUNT(*) AS orders_toge
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY orders_together DESC, companion_id)::INT AS rank FROM p)
 SELECT product_id, companion_id, rank, orders_together, orders_together / orders AS share FROM r JOIN n USING (product_id) WHERE rank <= 5
 """
+
+REVENUE_CLASSES_SQL = """
+WITH sales AS (
+    SELECT product_id, SUM(quantity * unit_price) AS revenue
+    FROM (SELECT DISTINCT * FROM order_lines) JOIN purchase_orders USING (order_id)
+    WHERE status IN ('paid', 'shipped', 'delivered') GROUP BY product_id),
+ranked AS (
+    SELECT product_id, COALESCE(revenue, 0)::DECIMAL(22,2) AS revenue,
+           ROW_NUMBER() OVER (ORDER BY COALESCE(revenue, 0) DESC, product_id) AS rank
+    FROM catalog_products LEFT JOIN sales USING (product_id)),
+summed AS (
+    SELECT *, SUM(GREATEST(revenue, 0)) OVER (ORDER BY rank) AS upto, SUM(GREATEST(revenue, 0)) OVER () AS total FROM ranked)
+SELECT product_id, revenue, rank::INT AS rank, CASE WHEN revenue > 0 THEN upto::DOUBLE / total::DOUBLE END AS cumulative_share,
+       CASE WHEN revenue <= 0 THEN 'C' WHEN (upto - revenue) * 100 < total * 80 THEN 'A'
+            WHEN (upto - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS revenue_class
+FROM summed
+"""

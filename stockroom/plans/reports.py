@@ -155,3 +155,8 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units of every product expected to be ordered in June 2026."""
     return P.forecast_product_demand(_shop(spark, data_dir))
+
+
+def revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in classes A, B and C by their share of revenue."""
+    return P.revenue_classes(_shop(spark, data_dir))
