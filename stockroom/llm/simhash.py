@@ -73,31 +73,31 @@ def near_fingerprints(prints: DataFrame, max_bits: int, agreeing_blocks: int = 4
         raise ValueError(f"agreeing_blocks must lie between 1 and {SEGMENTS - max_bits}")
     of_segment = [s * blocks // SEGMENTS for s in range(SEGMENTS)]
     masks = [_signed(sum(3 << (2 * s) for s in range(SEGMENTS) if of_segment[s] == b)) for b in range(blocks)]
-    # A cell: the blocks it fixes, as bits, and the counts in them.
-    cells = []
-    for chosen in combinations(range(blocks), agreeing_blocks):
-        kept = F.lit(_signed(sum(masks[b] for b in chosen)))
-        cells.append(F.struct(F.lit(sum(1 << b for b in chosen)).alias("fixed"),
-                              F.col("counts").bitwiseAND(kept).alias("cell")))
-    # Count of each two-bit segment, in place: 2 where both bits are set, 1 where one is.
-    other = "shiftrightunsigned(fingerprint, 1)"
-    counts = F.expr(f"shiftleft(fingerprint & {other} & {LOW_BITS}L, 1) | ((fingerprint ^ {other}) & {LOW_BITS}L)")
-    gridded = prints.select("id", "fingerprint", counts.alias("counts")).select(
-        "id", "fingerprint", "counts", F.inline(F.array(*cells)))
-    diff = "(a.counts ^ b.counts)"
-    agreeing = " + ".join(f"if({diff} & {m}L = 0, {1 << b}, 0)" for b, m in enumerate(masks))
-    others = f"(({agreeing}) & ~a.fixed)"
+    # A cell: the counts in the blocks it fixes, and 3, which is no count, everywhere else.
+    cells = [F.expr(f"{_counts('fingerprint')} | {_signed(~sum(masks[b] for b in chosen))}L")
+             for chosen in combinations(range(blocks), agreeing_blocks)]
+    gridded = prints.select("id", "fingerprint", F.explode(F.array(*cells)).alias("cell"))
+    diff = f"({_counts('a.fingerprint')} ^ {_counts('b.fingerprint')})"
+    fixed = " + ".join(f"if(a.cell & {m}L = {m}L, 0, {1 << b})" for b, m in enumerate(masks))
+    others = "(" + " + ".join(f"if({diff} & {m}L = 0 AND a.cell & {m}L = {m}L, {1 << b}, 0)" for b, m in enumerate(masks)) + ")"
     manhattan = (f"bit_count({diff} & {LOW_BITS}L)"
                  f" + 2 * bit_count({diff} & ~shiftleft({diff}, 1) & {_signed(LOW_BITS << 1)}L)")
-    return gridded.alias("a").join(
+    # There are many times more cells than fingerprints, which Spark's estimate leaves out: no side may be broadcast.
+    return gridded.alias("a").hint("merge").join(
         gridded.alias("b"),
-        F.expr(f"""a.fixed = b.fixed AND a.cell = b.cell AND a.fingerprint < b.fingerprint
+        F.expr(f"""a.cell = b.cell AND a.fingerprint < b.fingerprint
                    AND {manhattan} <= {max_bits}
                    AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_bits}
-                   AND ({others} = 0 OR ({others} & -{others}) > a.fixed)"""),  # in the first cell they share only
+                   AND ({others} = 0 OR ({others} & -{others}) > ({fixed}))"""),  # in the first cell they share only
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
+def _counts(fingerprint: str) -> str:
+    """Count of each two-bit segment, in place: 2 where both bits are set, 1 where one is."""
+    other = f"shiftrightunsigned({fingerprint}, 1)"
+    return f"(shiftleft({fingerprint} & {other} & {LOW_BITS}L, 1) | (({fingerprint} ^ {other}) & {LOW_BITS}L))"
+
+
 def _signed(bits: int) -> int:
     """The value of a 64-bit pattern as a signed integer."""
     bits &= (1 << 64) - 1

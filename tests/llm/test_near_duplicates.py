@@ -75,6 +75,13 @@ def test_finer_and_coarser_cells_find_the_same_fingerprints(spark, agreeing_bloc
     assert sorted(found) == [(i, j) for i in range(len(prints)) for j in range(i + 1, len(prints)) if (prints[i] ^ prints[j]).bit_count() <= 4]
 
 
+def test_cells_of_fingerprints_are_never_broadcast(spark):
+    # 70 cells a fingerprint: a small table of fingerprints becomes a large side of the join.
+    links = simhash.near_fingerprints(spark.range(1000).selectExpr("id", "xxhash64(id) AS fingerprint"), 4)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_vector_links_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 16)  # so that a bucket of near copies spans several blocks
     rng = np.random.default_rng(1)
