@@ -47,14 +47,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     rows = materialize(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered_documents")
     groups = simhash.near_duplicate_groups(rows.select("row", "doc.text"), doc_id="row", shingle_words=4, max_bits=4)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first")
-    kept = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    members = materialize(groups.join(rows.select("row", "doc.doc_id"), "row").select("row", "doc_id", "component_id"), "group_members")
+    kept = members.groupBy("component_id").agg(first).select("first.row")
+    # Written, so that Spark knows how few they are and can leave the documents in place.
+    dropped = materialize(members.select("row").join(kept, "row", "left_anti"), "dropped_documents")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    items = read_table(spark, data_dir, "benchmark")
-    return beside_input(docs, lambda d: contamination.with_benchmark_spans(d, items).where(F.size("benchmark_spans") == 0))
+    return contamination.without_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -166,6 +166,31 @@ def _spans(texts: DataFrame, windows: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(F.col("item").alias("item_id"), "start", "end"))).alias("spans"))
 
 
+def _digest(text: str):
+    return F.sha2(utf8(text), 256)
+
+
+def _found_spans(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_text: str, window: int) -> DataFrame:
+    """Written table of the texts (``key``, their digest) that hold windows of the items, with their ``spans``."""
+    wanted = items.select(F.col(item_id).cast("string").alias("item"), utf8(item_text).alias("text")).distinct()
+    frequency = _document_frequencies(docs.select(utf8(text)), _bins_in_use(wanted.select("text")))
+    windows = materialize(_windows(wanted, window, frequency), "benchmark_windows")
+    # Written, so that joins with the documents know how few they are and leave the documents in place.
+    return materialize(_spans(docs.select(_digest(text).alias("key"), utf8(text).alias("text")), windows), "benchmark_spans")
+
+
+def without_benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
+                               item_text: str = "text", window: int = 10) -> DataFrame:
+    """The rows of ``docs`` that ``with_benchmark_spans`` finds no span in.
+
+    Only short digests of the texts with spans are joined with the documents.
+    """
+    short, key = lambda digest: F.unhex(F.substring(digest, 1, 32)), unused_name(docs, "found_text")  # 128 bits
+    spans = _found_spans(docs, items, text, item_id, item_text, window)
+    found = materialize(spans.select(short("key").alias(key)), "texts_with_spans")
+    return docs.join(found, short(_digest(text)) == F.col(key), "left_anti")
+
+
 def with_benchmark_spans(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                          item_text: str = "text", window: int = 10) -> DataFrame:
     """``docs`` with ``n_words`` and ``benchmark_spans``, an array of (item_id string, start, end) in words.
@@ -174,19 +199,14 @@ def with_benchmark_spans(docs: DataFrame, items: DataFrame, text: str = "text",
     words than a window are one window; null texts and texts without words hold nothing and match nothing; an item id
     may repeat, its texts then count as one item. Spans of items without id have a null ``item_id``.
     """
-    wanted = items.select(F.col(item_id).cast("string").alias("item"), utf8(item_text).alias("text")).distinct()
-    digest = F.sha2(utf8(text), 256)
-    frequency = _document_frequencies(docs.select(utf8(text)), _bins_in_use(wanted.select("text")))
-    windows = materialize(_windows(wanted, window, frequency), "benchmark_windows")
-    # Written, so that the join below knows how few they are and leaves the documents in place.
-    spans = materialize(_spans(docs.select(digest.alias("key"), utf8(text).alias("text")), windows), "benchmark_spans")
+    spans = _found_spans(docs, items, text, item_id, item_text, window)
 
     @F.arrow_udf("int")
     def counted(texts: pa.Array) -> pa.Array:
         return pa.array([len(words_of(t.as_py())) for t in texts], pa.int32())
 
     key, found = unused_name(docs, "text_digest"), unused_name(docs, "found_spans")
-    return (docs.withColumns({"n_words": counted(utf8(text)), key: digest})
+    return (docs.withColumns({"n_words": counted(utf8(text)), key: _digest(text)})
             .join(spans.select(F.col("key").alias(key), F.col("spans").alias(found)), key, "left")
             .withColumn("benchmark_spans", F.coalesce(found, F.expr("cast(array() as array<struct<item_id: string, start: int, end: int>>)")))
             .drop(key, found))
