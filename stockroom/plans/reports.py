@@ -11,152 +11,146 @@ from pyspark.sql import functions as F
 
 from ..operators import planning as P
 from ..operators import reports as R
-from ..session import ensure_utc
-from ..sources.tables import load_shop
-
-
-def _shop(spark: SparkSession, data_dir: str):
-    ensure_utc(spark)
-    return load_shop(spark, data_dir)
+from .common import shop_of
 
 
 def best_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 products by units sold in the first half of 2025."""
-    return R.best_selling_products(_shop(spark, data_dir), "2025-01-01", "2025-06-30", 10)
+    return R.best_selling_products(shop_of(spark, data_dir), "2025-01-01", "2025-06-30", 10)
 
 
 def best_sellers_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 for the day, week, month, quarter and year ending 2026-06-30."""
-    return R.best_sellers_periods(_shop(spark, data_dir), "2026-06-30", 10)
+    return R.best_sellers_periods(shop_of(spark, data_dir), "2026-06-30", 10)
 
 
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.customer_orders(_shop(spark, data_dir))
+    return R.customer_orders(shop_of(spark, data_dir))
 
 
 def customer_orders_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of the busiest account, customer 1."""
-    return R.customer_orders_lookup(_shop(spark, data_dir), 1)
+    return R.customer_orders_lookup(shop_of(spark, data_dir), 1)
 
 
 def product_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.product_availability(_shop(spark, data_dir))
+    return R.product_availability(shop_of(spark, data_dir))
 
 
 def product_inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.product_inventory_summary(_shop(spark, data_dir))
+    return R.product_inventory_summary(shop_of(spark, data_dir))
 
 
 def inventory_summary_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary row of the best seller's SKU."""
-    return R.inventory_summary_by_sku(_shop(spark, data_dir), "OUTD-000007")
+    return R.inventory_summary_by_sku(shop_of(spark, data_dir), "OUTD-000007")
 
 
 def inventory_summary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary rows of the category named exactly 'Outdoor'."""
-    return R.inventory_summary_by_category(_shop(spark, data_dir), "Outdoor")
+    return R.inventory_summary_by_category(shop_of(spark, data_dir), "Outdoor")
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.order_history(_shop(spark, data_dir))
+    return R.order_history(shop_of(spark, data_dir))
 
 
 def open_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.open_demand(_shop(spark, data_dir))
+    return R.open_demand(shop_of(spark, data_dir))
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.customers_without_orders(_shop(spark, data_dir))
+    return R.customers_without_orders(shop_of(spark, data_dir))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.dataset_profile(_shop(spark, data_dir))
+    return R.dataset_profile(shop_of(spark, data_dir))
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.monthly_category_sales(_shop(spark, data_dir))
+    return R.monthly_category_sales(shop_of(spark, data_dir))
 
 
 def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.customer_spend_summary(_shop(spark, data_dir))
+    return R.customer_spend_summary(shop_of(spark, data_dir))
 
 
 def top_customers_2025(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 customers by amount spent on sold orders created in 2025."""
-    return R.top_customers(_shop(spark, data_dir), "2025-01-01", "2025-12-31", 10)
+    return R.top_customers(shop_of(spark, data_dir), "2025-01-01", "2025-12-31", 10)
 
 
 def warehouse_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.warehouse_order_load(_shop(spark, data_dir))
+    return R.warehouse_order_load(shop_of(spark, data_dir))
 
 
 def orders_created_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders created in the first week of June 2026."""
-    return R.orders_created_between(_shop(spark, data_dir), "2026-06-01T00:00:00Z", "2026-06-08T00:00:00Z")
+    return R.orders_created_between(shop_of(spark, data_dir), "2026-06-01T00:00:00Z", "2026-06-08T00:00:00Z")
 
 
 def order_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's status at the start of 2026."""
-    return R.order_status_as_of(_shop(spark, data_dir), "2026-01-01T00:00:00Z")
+    return R.order_status_as_of(shop_of(spark, data_dir), "2026-01-01T00:00:00Z")
 
 
 def status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.status_durations(_shop(spark, data_dir))
+    return R.status_durations(shop_of(spark, data_dir))
 
 
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.order_funnel(_shop(spark, data_dir))
+    return R.order_funnel(shop_of(spark, data_dir))
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.customer_cohorts(_shop(spark, data_dir))
+    return R.customer_cohorts(shop_of(spark, data_dir))
 
 
 def stock_value_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.stock_value_by_warehouse(_shop(spark, data_dir))
+    return R.stock_value_by_warehouse(shop_of(spark, data_dir))
 
 
 def fulfilment_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.fulfilment_lead_times(_shop(spark, data_dir))
+    return R.fulfilment_lead_times(shop_of(spark, data_dir))
 
 
 def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.cancellation_rates(_shop(spark, data_dir))
+    return R.cancellation_rates(shop_of(spark, data_dir))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.approx_distinct_buyers(_shop(spark, data_dir))
+    return R.approx_distinct_buyers(shop_of(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.approx_order_value_quantiles(_shop(spark, data_dir))
+    return R.approx_order_value_quantiles(shop_of(spark, data_dir))
 
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.heavy_hitter_products(_shop(spark, data_dir))
+    return R.heavy_hitter_products(shop_of(spark, data_dir))
 
 
 def requested_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lists of all customers that order requests name, with rejects for null and unknown ids."""
-    shop = _shop(spark, data_dir)
+    shop = shop_of(spark, data_dir)
     return R.requested_customer_orders(shop, shop["command_log"].where(F.col("kind") == "create_order"))
 
 
 def plan_stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units to move between warehouses so that short open orders can ship."""
-    return P.plan_stock_transfers(_shop(spark, data_dir))
+    return P.plan_stock_transfers(shop_of(spark, data_dir))
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products most often bought with each product."""
-    return P.bought_together(_shop(spark, data_dir))
+    return P.bought_together(shop_of(spark, data_dir))
 
 
 def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units of every product expected to be ordered in June 2026."""
-    return P.forecast_product_demand(_shop(spark, data_dir))
+    return P.forecast_product_demand(shop_of(spark, data_dir))
 
 
 def revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products in classes A, B and C by their share of revenue."""
-    return P.revenue_classes(_shop(spark, data_dir))
+    return P.revenue_classes(shop_of(spark, data_dir))
