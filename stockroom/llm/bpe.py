@@ -14,6 +14,7 @@ import os
 import re
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPLIT_LOOKAHEAD = 2
 CACHED_PIECES = 400_000
 CACHED_PAIRS = 1_000_000
+# So many texts are in pieces at a time.
+TEXTS_AT_ONCE = 100
 
 
 def _ranges(initial: str) -> str:
@@ -105,7 +108,7 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, without special tokens."""
-        return self.encode_pieces(list(map(split_text, texts)))
+        return [ids for i in range(0, len(texts), TEXTS_AT_ONCE) for ids in self.encode_pieces(list(map(split_text, texts[i:i + TEXTS_AT_ONCE])))]
 
     def encode_pieces(self, split: list[list[str]]) -> list[np.ndarray]:
         self._learn(set().union(*split).difference(self.pieces))
@@ -115,6 +118,13 @@ class Vocabulary:
                 cache.clear()
         return found
 
+    def forget(self) -> None:
+        """Drop what was learnt from the texts met so far."""
+        self.pieces.clear()
+        self.apart.clear()
+        self._halves.clear()
+        self._prefixes = PrefixTokens(self)
+
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces; in sorted order, each takes over the prefixes it shares with the one before."""
         for data, piece in sorted((piece.encode(), piece) for piece in pieces):
@@ -253,10 +263,13 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "
     """``docs`` with the token ids (array of int) of each whole text; null and empty texts have none."""
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        found = vocabulary(ranks).encode([t.decode(errors="replace") for t in texts.to_pylist()])
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = vocabulary(ranks)
+        for texts in batches:
+            found = known.encode([t.decode(errors="replace") for t in texts.to_pylist()])
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
+        known.forget()  # workers outlive their tasks, and idle ones would go on holding all this
 
     # Else the optimiser would encode once for every later use of the ids.
     return docs.withColumn(ids, encoded.asNondeterministic()(utf8(text)))
