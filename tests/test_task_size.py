@@ -16,3 +16,8 @@ def test_larger_tables_make_more_tasks(spark, data_root, monkeypatch):
     assert parts() > 3 * few
     monkeypatch.undo()
     common.shop_of(spark, f"{data_root}/sf0.001")
+
+
+def test_tasks_get_less_shuffled_than_stored_data(spark, data_root):
+    common.shop_of(spark, f"{data_root}/sf0.001")
+    assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) <= common.BYTES_PER_TASK // 4
